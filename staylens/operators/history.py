@@ -147,3 +147,33 @@ def patient_stays(df: DataFrame, patient, columns, key: str = "encounter_id", en
     """All distinct stays of one entity (or of ``df`` when ``patient`` is None), chosen columns."""
     rows = df if patient is None else df.filter(F.col(entity) == F.lit(patient))
     return distinct_encounters(rows.select(*columns), key)
+
+
+_DISTINCT = "(SELECT DISTINCT ON (encounter_id) * FROM encounters)"
+
+PRIOR_COUNT_SQL = f"""
+SELECT encounter_id, patient_nbr, CAST(CASE WHEN patient_nbr IS NULL THEN NULL
+  ELSE row_number() OVER (PARTITION BY patient_nbr ORDER BY encounter_id) - 1 END AS BIGINT) AS prior_readmissions
+FROM {_DISTINCT}
+"""
+
+RUNNING_COUNT_SQL = f"""
+SELECT encounter_id, patient_nbr, CAST(CASE WHEN patient_nbr IS NULL THEN NULL
+  ELSE count(*) OVER (PARTITION BY patient_nbr ORDER BY encounter_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS BIGINT) AS running_count
+FROM {_DISTINCT}
+"""
+
+REPEAT_KEYS_SQL = f"""
+SELECT patient_nbr, CAST(count(*) AS BIGINT) AS encounters FROM {_DISTINCT}
+WHERE patient_nbr IS NOT NULL GROUP BY patient_nbr HAVING count(*) >= 2
+"""
+
+REPEAT_EXAMPLE_SQL = f"""
+SELECT encounter_id, patient_nbr, age, diag_1, readmitted FROM {_DISTINCT}
+WHERE patient_nbr = (SELECT min(patient_nbr) FROM ({REPEAT_KEYS_SQL}))
+"""
+
+PATIENT_HISTORY_SQL = f"""
+SELECT encounter_id, patient_nbr, admission_type_id, discharge_disposition_id, time_in_hospital, diag_1, readmitted
+FROM {_DISTINCT} WHERE patient_nbr = 99999999
+"""

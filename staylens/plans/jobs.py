@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import codes, features, history, rates
+from staylens.operators import calibration, codes, drift, features, history, metrics, rates, validation
+from staylens.plans import pipelines
+from staylens.session import output_path
 from staylens.sources.tables import dictionary_load, encounter_load, table
 
 # The placeholder number given to unidentified patients.
@@ -191,3 +193,118 @@ def rate_by_admission_type(spark, tables_dir):
 
 def bootstrap_ci(spark, tables_dir):
     return rates.bootstrap_ci(encounters(spark, tables_dir))
+
+
+# Validation and drift.
+
+def schema_check(spark, tables_dir):
+    return validation.schema_check(spark, encounters(spark, tables_dir))
+
+
+def value_checks(spark, tables_dir):
+    return validation.value_checks(encounters(spark, tables_dir))
+
+
+def unique_check(spark, tables_dir):
+    return validation.repeated_ids(encounters(spark, tables_dir))
+
+
+def invariant_check(spark, tables_dir):
+    """Raises when a patient who died is labelled readmitted; returns the checked row."""
+    return validation.require_invariant(validation.invariant_check(encounters(spark, tables_dir)))
+
+
+def group_ratio(spark, tables_dir):
+    return drift.group_ratio(encounters(spark, tables_dir), "race")
+
+
+def distribution_profile(spark, tables_dir):
+    return drift.distribution_profile(encounters(spark, tables_dir))
+
+
+def psi_detail(spark, tables_dir):
+    return drift.psi_detail(table(spark, tables_dir, "drift_baseline"), drift.distribution_profile(encounters(spark, tables_dir)))
+
+
+def psi_total(spark, tables_dir):
+    return drift.psi_total(psi_detail(spark, tables_dir))
+
+
+def drift_flags(spark, tables_dir):
+    return drift.drift_flags(psi_total(spark, tables_dir))
+
+
+# Metrics of the hash-scored test set.
+
+def scored(spark, tables_dir):
+    return metrics.scored_set(encounters(spark, tables_dir))
+
+
+def confusion_matrix(spark, tables_dir):
+    return metrics.confusion_counts(scored(spark, tables_dir))
+
+
+def precision_recall(spark, tables_dir):
+    return metrics.precision_recall(scored(spark, tables_dir))
+
+
+def brier_score(spark, tables_dir):
+    return metrics.brier_score(scored(spark, tables_dir))
+
+
+def top_label_ece(spark, tables_dir):
+    return metrics.top_label_ece(scored(spark, tables_dir))
+
+
+def decile_table(spark, tables_dir):
+    return metrics.decile_table(scored(spark, tables_dir))
+
+
+def decile_error(spark, tables_dir):
+    return metrics.decile_error(scored(spark, tables_dir))
+
+
+def reliability_curve(spark, tables_dir):
+    return metrics.reliability_curve(scored(spark, tables_dir))
+
+
+def debiased_calibration_error(spark, tables_dir):
+    return metrics.debiased_calibration_error(scored(spark, tables_dir))
+
+
+def debiased_calibration_error_approx(spark, tables_dir):
+    return metrics.debiased_calibration_error_approx(scored(spark, tables_dir))
+
+
+def isotonic_fit(spark, tables_dir):
+    return calibration.isotonic_fit(scored(spark, tables_dir))
+
+
+# Jobs with side outputs, written under the session's shared work folder.
+
+def lookup_export(spark, tables_dir):
+    return pipelines.lookup_export(encounters(spark, tables_dir), output_path(spark, "lookups"))
+
+
+def baseline_save(spark, tables_dir):
+    return pipelines.baseline_save(encounters(spark, tables_dir), output_path(spark, "drift_baseline"))
+
+
+def invalid_rows(spark, tables_dir):
+    return pipelines.quarantine_invalid_rows(encounters(spark, tables_dir), output_path(spark, "quarantine", "encounters"))
+
+
+def drift_gate(spark, tables_dir):
+    return pipelines.drift_gate(encounters(spark, tables_dir), table(spark, tables_dir, "drift_baseline"))
+
+
+def validation_gate(spark, tables_dir):
+    return pipelines.validation_gate(
+        encounters(spark, tables_dir),
+        table(spark, tables_dir, "drift_baseline"),
+        output_path(spark, "reports", "value_checks"),
+    )
+
+
+def feature_build(spark, tables_dir):
+    return pipelines.feature_build(encounters(spark, tables_dir), output_path(spark, "feature_build"))

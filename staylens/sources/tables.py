@@ -107,3 +107,73 @@ def write_choice_list(df: DataFrame, path: str) -> str:
 def union_all(frames) -> DataFrame:
     """Stacks frames with the same columns by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# Columns of the encounter extract and their declared types.
+ENCOUNTER_COLUMNS = (
+    ("encounter_id", "bigint"),
+    ("patient_nbr", "bigint"),
+    ("race", "string"),
+    ("gender", "string"),
+    ("age", "string"),
+    ("weight", "string"),
+    ("admission_type_id", "bigint"),
+    ("discharge_disposition_id", "bigint"),
+    ("admission_source_id", "bigint"),
+    ("time_in_hospital", "bigint"),
+    ("payer_code", "string"),
+    ("medical_specialty", "string"),
+    ("num_lab_procedures", "bigint"),
+    ("num_procedures", "bigint"),
+    ("num_medications", "bigint"),
+    ("number_outpatient", "bigint"),
+    ("number_emergency", "bigint"),
+    ("number_inpatient", "bigint"),
+    ("diag_1", "string"),
+    ("diag_2", "string"),
+    ("diag_3", "string"),
+    ("number_diagnoses", "bigint"),
+    ("max_glu_serum", "string"),
+    ("a1cresult", "string"),
+    ("metformin", "string"),
+    ("repaglinide", "string"),
+    ("nateglinide", "string"),
+    ("chlorpropamide", "string"),
+    ("glimepiride", "string"),
+    ("acetohexamide", "string"),
+    ("glipizide", "string"),
+    ("glyburide", "string"),
+    ("tolbutamide", "string"),
+    ("pioglitazone", "string"),
+    ("rosiglitazone", "string"),
+    ("acarbose", "string"),
+    ("miglitol", "string"),
+    ("troglitazone", "string"),
+    ("tolazamide", "string"),
+    ("examide", "string"),
+    ("citoglipton", "string"),
+    ("insulin", "string"),
+    ("glyburide_metformin", "string"),
+    ("glipizide_metformin", "string"),
+    ("glimepiride_pioglitazone", "string"),
+    ("metformin_rosiglitazone", "string"),
+    ("metformin_pioglitazone", "string"),
+    ("change", "string"),
+    ("diabetesmed", "string"),
+    ("readmitted", "string"),
+)
+
+
+def encounter_schema() -> T.StructType:
+    """The declared schema of the encounter extract, for typed CSV reads."""
+    return T.StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in ENCOUNTER_COLUMNS))
+
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+ENCOUNTER_LOAD_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}" if t == "string" else c
+    for c, t in ENCOUNTER_COLUMNS
+) + " FROM encounters"
+
+DICTIONARY_LOAD_SQL = "SELECT icd_code AS diagnosis, long_desc AS long, short_desc AS short FROM icd9_codes"

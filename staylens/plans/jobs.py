@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import calibration, codes, drift, features, history, metrics, rates, validation
+from staylens.operators import calibration, codes, drift, features, history, metrics, rates, scoring, validation
 from staylens.plans import pipelines
 from staylens.session import output_path
-from staylens.sources.tables import dictionary_load, encounter_load, table
+from staylens.sources.tables import dictionary_load, encounter_load, table, write_table
 
 # The placeholder number given to unidentified patients.
 PLACEHOLDER_PATIENT = 99999999
@@ -308,3 +308,27 @@ def validation_gate(spark, tables_dir):
 
 def feature_build(spark, tables_dir):
     return pipelines.feature_build(encounters(spark, tables_dir), output_path(spark, "feature_build"))
+
+
+# Scoring requests.
+
+def requests(spark, tables_dir):
+    return table(spark, tables_dir, "score_requests")
+
+
+def request_prepare_accepted(spark, tables_dir):
+    """Typed accepted requests, without writing the reject table."""
+    accepted, _ = scoring.request_prepare(requests(spark, tables_dir))
+    return accepted
+
+
+def request_rejects(spark, tables_dir):
+    _, rejected = scoring.request_prepare(requests(spark, tables_dir))
+    return rejected
+
+
+def request_prepare(spark, tables_dir):
+    """Writes rejected requests with their reason, returns the accepted typed requests."""
+    accepted, rejected = scoring.request_prepare(requests(spark, tables_dir))
+    write_table(rejected, output_path(spark, "quarantine", "requests"))
+    return accepted

@@ -19,6 +19,7 @@ from staylens.functions import MEDICINE_COLUMNS, binary_label, code_prefix, medi
 from staylens.operators.codes import category_label
 from staylens.operators.common import alive, distinct_encounters, join_small, labelled, rate_aggregates
 from staylens.operators.history import prior_count
+from staylens.session import ship_package
 
 # Columns described by the outcome-rate sweep.
 SWEEP_COLUMNS = (
@@ -169,6 +170,7 @@ def bootstrap_ci(
     the bootstrap of a mean of 0/1 values depends only on them, so each group's
     replicates are drawn in one small pandas task, whatever the group's size.
     """
+    ship_package(encounters.sparkSession)
     rows = _stays(encounters, group).filter(F.col(group).isNotNull())
     stats = rows.groupBy(group).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("y").cast("bigint").alias("k")

@@ -36,7 +36,8 @@ def _store(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, "models", *parts)
 
 
-def _input_key(tables_dir: str, settings: training.TreeSettings, kind: str) -> str:
+def input_key(tables_dir: str, settings: training.TreeSettings, kind: str) -> str:
+    """A folder name for outputs derived from one table folder, settings and purpose."""
     text = f"{os.path.abspath(tables_dir)}|{sorted(asdict(settings).items())}|{kind}"
     return hashlib.md5(text.encode("utf-8")).hexdigest()
 
@@ -50,7 +51,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of the tables with their holdout side, stored once per table folder."""
-    path = output_path(spark, "features", _input_key(tables_dir, JOB_SETTINGS, "split"))
+    path = output_path(spark, "features", input_key(tables_dir, JOB_SETTINGS, "split"))
     if not _exists(spark, path):
         rows = training.holdout_split(pipelines.feature_table(table(spark, tables_dir, "encounters")))
         write_table(rows, path)
@@ -59,7 +60,7 @@ def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trained_champion(spark: SparkSession, tables_dir: str, settings: training.TreeSettings = JOB_SETTINGS) -> PipelineModel:
     """The boosted trees trained on the training side of these tables, fitted once and kept."""
-    path = _store(spark, "trained", _input_key(tables_dir, settings, "trees"))
+    path = _store(spark, "trained", input_key(tables_dir, settings, "trees"))
     if _exists(spark, path):
         return PipelineModel.load(path)
     train = split_features(spark, tables_dir).filter(F.col("split") == "train")
@@ -70,7 +71,7 @@ def trained_champion(spark: SparkSession, tables_dir: str, settings: training.Tr
 
 def trained_calibrated(spark: SparkSession, tables_dir: str, settings: training.TreeSettings = JOB_SETTINGS) -> CalibratedTrees:
     """Five-fold isotonic calibration of the trees on the training side, fitted once and kept."""
-    path = _store(spark, "trained", _input_key(tables_dir, settings, "calibrated"))
+    path = _store(spark, "trained", input_key(tables_dir, settings, "calibrated"))
     if _exists(spark, f"{path}/members"):
         return CalibratedTrees.load(spark, path)
     train = split_features(spark, tables_dir).filter(F.col("split") == "train")
@@ -81,7 +82,7 @@ def trained_calibrated(spark: SparkSession, tables_dir: str, settings: training.
 
 def run_log(spark: SparkSession, tables_dir: str) -> str:
     """The run log of these tables, seeded from their run table the first time."""
-    path = output_path(spark, "run_log", _input_key(tables_dir, JOB_SETTINGS, "runs"))
+    path = output_path(spark, "run_log", input_key(tables_dir, JOB_SETTINGS, "runs"))
     if not _exists(spark, path):
         write_table(table(spark, tables_dir, "model_runs").dropDuplicates(["run_id"]), path)
     return path

@@ -49,3 +49,28 @@ def work_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder for a named job output."""
     return os.path.join(work_dir(spark), "staylens", *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in the Python workers of every executor.
+
+    Jobs whose tasks run Python (grouped pandas functions, streaming state) need
+    the package on the executors; it is zipped once per application and added
+    with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="staylens-code-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "staylens"), "zip", root_dir=os.path.dirname(package_dir), base_dir="staylens"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -291,3 +291,15 @@ def training_run(spark, tables_dir):
                         f"precision {report['precision']:.6f}, recall {report['recall']:.6f}"),
     ]
     return spark.createDataFrame(steps, "step string, outcome string")
+
+
+def feature_attribution(spark, tables_dir):
+    """Per-row TreeSHAP attributions of the champion's margin, stored; returns mean |attribution| per feature."""
+    from staylens.operators import explain
+
+    model = trained_champion(spark, tables_dir)
+    rows = split_features(spark, tables_dir)
+    attributed = explain.explain_pipeline(spark, model, rows, training.VECTOR_COLUMNS)
+    path = output_path(spark, "attributions", input_key(tables_dir, JOB_SETTINGS, "attributions"))
+    write_table(attributed, path)
+    return explain.mean_abs_attribution(spark.read.parquet(path), training.VECTOR_COLUMNS)

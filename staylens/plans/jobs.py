@@ -329,6 +329,7 @@ def request_rejects(spark, tables_dir):
 
 def request_prepare(spark, tables_dir):
     """Writes rejected requests with their reason, returns the accepted typed requests."""
-    accepted, rejected = scoring.request_prepare(requests(spark, tables_dir))
-    write_table(rejected, output_path(spark, "quarantine", "requests"))
+    accepted, _ = pipelines.prepare_requests(
+        requests(spark, tables_dir), output_path(spark, "requests", "accepted"), output_path(spark, "quarantine", "requests")
+    )
     return accepted

@@ -244,8 +244,11 @@ def scoring_model(spark: SparkSession, tables_dir: str) -> CalibratedTrees:
 def batch_score(spark, tables_dir):
     """Scores accepted requests with the saved calibrated model; rejects go to their table."""
     model = scoring_model(spark, tables_dir)
-    accepted, rejected = scoring.request_prepare(table(spark, tables_dir, "score_requests"))
-    write_table(rejected, output_path(spark, "quarantine", "requests"))
+    accepted, _ = pipelines.prepare_requests(
+        table(spark, tables_dir, "score_requests"),
+        output_path(spark, "requests", "accepted"),
+        output_path(spark, "quarantine", "requests"),
+    )
     scores = scoring.score_requests(accepted, model)
     path = output_path(spark, "scores", "batch")
     write_table(scores, path)

@@ -196,3 +196,18 @@ UNION ALL SELECT DISTINCT 'race', race, CAST(NULL AS BIGINT) FROM encounters
 UNION ALL SELECT DISTINCT 'age', age, CAST(NULL AS BIGINT) FROM encounters
 UNION ALL SELECT DISTINCT 'gender', gender, CAST(NULL AS BIGINT) FROM encounters
 """
+
+
+def prepare_requests(requests: DataFrame, accepted_path: str, rejected_path: str) -> tuple[DataFrame, DataFrame]:
+    """Stores typed accepted requests and rejected ones with their reason; returns both read back.
+
+    Scoring then starts from the stored typed table, so its plan does not carry
+    the JSON checks.
+    """
+    from staylens.operators import scoring
+
+    accepted, rejected = scoring.request_prepare(requests)
+    write_table(rejected, rejected_path)
+    write_table(accepted, accepted_path)
+    spark = requests.sparkSession
+    return spark.read.parquet(accepted_path), spark.read.parquet(rejected_path)

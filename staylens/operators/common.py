@@ -11,13 +11,31 @@ from staylens.functions import binary_label, expired
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Rows with at most this many columns are deduplicated by a plain shuffle on the key.
+NARROW_COLUMNS = 8
+
+
 def distinct_encounters(df: DataFrame, key: str = "encounter_id") -> DataFrame:
     """One row per key. Repeated keys repeat the whole row, so any copy will do.
 
-    Planned as a hash aggregate with map-side combining, so a key with very many
-    copies collapses before the shuffle instead of landing in one task.
+    Narrow rows are deduplicated by an aggregate on the key, which combines
+    copies map-side, so even a key with a huge number of copies collapses before
+    the shuffle. Wide rows avoid shuffling the rows themselves: only keys are
+    counted (again combined map-side), rows whose key occurs once pass through
+    untouched, and only the repeated keys' rows are deduplicated. The repeated
+    keys are broadcast only when their number is within the broadcast limit.
     """
-    return df.dropDuplicates([key])
+    if len(df.columns) <= NARROW_COLUMNS:
+        return df.dropDuplicates([key])
+    repeated = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1).select(key)
+    )
+    if not fits_broadcast(repeated):
+        return df.dropDuplicates([key])
+    marks = F.broadcast(repeated.filter(F.col(key).isNotNull()))
+    once = df.filter(F.col(key).isNotNull()).join(marks, key, "left_anti")
+    copies = df.join(marks, key, "left_semi").unionByName(df.filter(F.col(key).isNull()))
+    return once.unionByName(copies.dropDuplicates([key]))
 
 
 def labelled(df: DataFrame, outcome: str = "readmitted", label: str = "y") -> DataFrame:

@@ -146,14 +146,16 @@ def feature_build(encounters: DataFrame, out_dir: str, group_row_limit: int | No
     readmitted or an alive row holds a medicine status other than No, Down, Up or Steady.
     """
     lookup_export(encounters, os.path.join(out_dir, "lookups"))
-    counts = _gate_counts(distinct_encounters(encounters))
+    # Copies of a stay cannot change whether any row breaks a gate, so the gates
+    # read the extract as it is, in one scan with no shuffle.
+    counts = _gate_counts(encounters)
     if counts["expired_positive"]:
         raise validation.ValidationError(
-            f"{counts['expired_positive']} encounters of patients who died are labelled readmitted"
+            f"{counts['expired_positive']} rows of patients who died are labelled readmitted"
         )
     if counts["unknown_status_rows"]:
         raise validation.ValidationError(
-            f"{counts['unknown_status_rows']} alive encounters hold an unknown medicine status"
+            f"{counts['unknown_status_rows']} rows of alive patients hold an unknown medicine status"
         )
     path = os.path.join(out_dir, "features")
     write_table(feature_table(encounters, group_row_limit), path)

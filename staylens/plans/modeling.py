@@ -24,7 +24,7 @@ from staylens.operators import calibration, metrics, registry, scoring, training
 from staylens.operators.calibration import CalibratedTrees
 from staylens.plans import pipelines
 from staylens.session import output_path
-from staylens.sources.tables import table, write_table
+from staylens.sources.tables import save_model, table, write_table
 
 CHAMPION_NAME = "readmission_trees"
 
@@ -65,7 +65,7 @@ def trained_champion(spark: SparkSession, tables_dir: str, settings: training.Tr
         return PipelineModel.load(path)
     train = split_features(spark, tables_dir).filter(F.col("split") == "train")
     model = training.train_trees(train, settings)
-    model.write().overwrite().save(path)
+    save_model(model, path)
     return model
 
 
@@ -94,7 +94,7 @@ def encode_categories(spark, tables_dir):
     """Category codes learned from all feature rows, saved beside the models."""
     rows = pipelines.feature_table(table(spark, tables_dir, "encounters"))
     encoder = training.fit_encoder(rows)
-    encoder.write().overwrite().save(_store(spark, "encoder"))
+    save_model(encoder, _store(spark, "encoder"))
     return training.encoding_table(encoder, spark=spark)
 
 
@@ -199,7 +199,7 @@ def champion_select(spark, tables_dir):
     decision = registry.champion_select(challenger, current)
     decided = spark.createDataFrame(decision.collect(), decision.schema)
     if decided.first()["promoted"]:
-        model.write().overwrite().save(_store(spark, model_hash))
+        save_model(model, _store(spark, model_hash))
     registry.append_run(spark, log, registry.decision_record(decided))
     return decided.select("model_name", "champion_precision", "challenger_precision", "promoted")
 
@@ -215,7 +215,7 @@ def model_roundtrip(spark, tables_dir):
     calibrated = trained_calibrated(spark, tables_dir)
     champion_path = _store(spark, "roundtrip", "champion")
     calibrated_path = _store(spark, "roundtrip", "calibrated")
-    champion.write().overwrite().save(champion_path)
+    save_model(champion, champion_path)
     calibrated.save(calibrated_path)
     loaded_champion = PipelineModel.load(champion_path)
     loaded_calibrated = CalibratedTrees.load(spark, calibrated_path)
@@ -278,7 +278,7 @@ def training_run(spark, tables_dir):
     decision = spark.createDataFrame(chosen.collect(), chosen.schema)
     promoted = decision.first()["promoted"]
     if promoted:
-        model.write().overwrite().save(_store(spark, model_hash))
+        save_model(model, _store(spark, model_hash))
     registry.append_run(spark, log, registry.decision_record(decision))
     calibrated = calibration.fit_calibrated_trees(train, JOB_SETTINGS)
     calibrated.save(_store(spark, "calibrated"))

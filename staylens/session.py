@@ -47,8 +47,12 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared work folder for a named job output."""
-    return os.path.join(work_dir(spark), "staylens", *parts)
+    """A path for a named job output in this application's folder under the shared work folder.
+
+    Each application writes under its own folder, so one run never replaces
+    what another run wrote.
+    """
+    return os.path.join(work_dir(spark), "staylens", spark.sparkContext.applicationId, *parts)
 
 
 _SHIPPED: set[str] = set()

@@ -88,9 +88,33 @@ def read_dictionary_text(spark: SparkSession, path: str, encoding: str = "ISO-88
     return dictionary_load(raw)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Writes a Parquet table and returns its path."""
-    df.write.mode(mode).parquet(path)
+# Paths this process has written. Only these may be replaced; any other existing
+# path is left as it is and the write fails instead.
+_MADE_HERE: set[str] = set()
+
+
+def _replace_mode(path: str) -> str:
+    return "overwrite" if path in _MADE_HERE else "errorifexists"
+
+
+def write_table(df: DataFrame, path: str) -> str:
+    """Writes a Parquet table and returns its path.
+
+    A table this process wrote before is replaced; an existing path it did not
+    write is never removed, and the write fails instead.
+    """
+    df.write.mode(_replace_mode(path)).parquet(path)
+    _MADE_HERE.add(path)
+    return path
+
+
+def save_model(model, path: str) -> str:
+    """Saves a Spark ML model or pipeline, replacing only a copy this process saved."""
+    writer = model.write()
+    if path in _MADE_HERE:
+        writer = writer.overwrite()
+    writer.save(path)
+    _MADE_HERE.add(path)
     return path
 
 
@@ -100,7 +124,8 @@ def write_choice_list(df: DataFrame, path: str) -> str:
     Choice lists are bounded by the number of distinct values offered, so one
     part file per list is cheap and easy for a form to read.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode(_replace_mode(path)).option("header", True).csv(path)
+    _MADE_HERE.add(path)
     return path
 
 

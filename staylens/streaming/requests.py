@@ -9,9 +9,8 @@ once the watermark has passed the retry horizon, so state stays bounded.
 
 Parsing and scoring are stateless, so the streamed result equals the batch
 result however the rows are split into batches. Progress lives in a checkpoint
-folder; a stopped stream resumes where it stopped, and every batch's output is
-written to its own folder, replaced if the batch is replayed, so nothing is lost
-or repeated.
+folder, so a stopped stream resumes where it stopped, and the file sink's commit
+log keeps a retried batch from adding rows twice; nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -102,24 +101,21 @@ def score_stream(spark: SparkSession, model, source: str, scores_out: str, rejec
                  file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Scores accepted requests with ``model`` (loaded once by the caller) and quarantines the rest.
 
-    Each batch writes ``batch=<id>`` folders of scores and rejects, replacing them
-    when a batch is replayed after a failure. Returns the scores table.
+    Scores and rejects are two queries over the same source, each with its own
+    checkpoint and Spark's file sink, whose commit log makes every batch appear
+    exactly once even when a batch is retried. Returns the scores table.
     """
     parsed = scoring.parse_requests(first_copies(request_stream(spark, source, file_glob, files_per_batch)))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        accepted = batch.filter(F.col("reason").isNull()).select("request_id", "received_at", *scoring.REQUEST_FIELDS)
-        rejected = batch.filter(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
-        scoring.score_requests(accepted, model).write.mode("overwrite").parquet(f"{scores_out}/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{rejects_out}/batch={batch_id}")
-        batch.unpersist()
-
-    query = (
-        parsed.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
+    accepted = parsed.filter(F.col("reason").isNull()).select("request_id", "received_at", *scoring.REQUEST_FIELDS)
+    scores = scoring.score_requests(accepted, model)
+    score_query = (
+        scores.writeStream.format("parquet")
+        .option("path", scores_out)
+        .option("checkpointLocation", f"{checkpoint}/scores")
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    _run(score_query)
+    quarantine_stream(spark, source, rejects_out, f"{checkpoint}/rejects", file_glob, files_per_batch)
     return spark.read.parquet(scores_out).select("request_id", "prediction", "predicted_probability")

@@ -11,22 +11,24 @@ from staylens.functions import binary_label, expired
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-# Rows with at most this many columns are deduplicated by a plain shuffle on the key.
+# Rows with at most this many columns are deduplicated by shuffling the rows themselves.
 NARROW_COLUMNS = 8
 
 
 def distinct_encounters(df: DataFrame, key: str = "encounter_id") -> DataFrame:
     """One row per key. Repeated keys repeat the whole row, so any copy will do.
 
-    Narrow rows are deduplicated by an aggregate on the key, which combines
-    copies map-side, so even a key with a huge number of copies collapses before
-    the shuffle. Wide rows avoid shuffling the rows themselves: only keys are
+    Narrow rows are deduplicated by a hash aggregate on all their columns
+    (copies are equal in every column), which combines copies map-side, so even
+    a key with a huge number of copies collapses before the shuffle; grouping on
+    the key alone would keep text columns in a sort-based aggregate. Wide rows
+    avoid shuffling the rows themselves: only keys are
     counted (again combined map-side), rows whose key occurs once pass through
     untouched, and only the repeated keys' rows are deduplicated. The repeated
     keys are broadcast only when their number is within the broadcast limit.
     """
     if len(df.columns) <= NARROW_COLUMNS:
-        return df.dropDuplicates([key])
+        return df.distinct()
     repeated = (
         df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1).select(key)
     )

@@ -42,37 +42,42 @@ def input_key(tables_dir: str, settings: training.TreeSettings, kind: str) -> st
     return hashlib.md5(text.encode("utf-8")).hexdigest()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _stored(spark: SparkSession, path: str) -> bool:
+    """True when a finished output is stored at ``path`` (its marker table exists)."""
+    return pipelines.read_or_none(spark, f"{path}/_ready") is not None
+
+
+def _mark_stored(spark: SparkSession, path: str) -> None:
+    write_table(spark.createDataFrame([(path,)], "path string"), f"{path}/_ready")
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of the tables with their holdout side, stored once per table folder."""
     path = output_path(spark, "features", input_key(tables_dir, JOB_SETTINGS, "split"))
-    if not _exists(spark, path):
-        rows = training.holdout_split(pipelines.feature_table(table(spark, tables_dir, "encounters")))
-        write_table(rows, path)
+    stored = pipelines.read_or_none(spark, path)
+    if stored is not None:
+        return stored
+    rows = training.holdout_split(pipelines.feature_table(table(spark, tables_dir, "encounters")))
+    write_table(rows, path)
     return spark.read.parquet(path)
 
 
 def trained_champion(spark: SparkSession, tables_dir: str, settings: training.TreeSettings = JOB_SETTINGS) -> PipelineModel:
     """The boosted trees trained on the training side of these tables, fitted once and kept."""
     path = _store(spark, "trained", input_key(tables_dir, settings, "trees"))
-    if _exists(spark, path):
-        return PipelineModel.load(path)
+    if _stored(spark, path):
+        return PipelineModel.load(f"{path}/model")
     train = split_features(spark, tables_dir).filter(F.col("split") == "train")
     model = training.train_trees(train, settings)
-    save_model(model, path)
+    save_model(model, f"{path}/model")
+    _mark_stored(spark, path)
     return model
 
 
 def trained_calibrated(spark: SparkSession, tables_dir: str, settings: training.TreeSettings = JOB_SETTINGS) -> CalibratedTrees:
     """Five-fold isotonic calibration of the trees on the training side, fitted once and kept."""
     path = _store(spark, "trained", input_key(tables_dir, settings, "calibrated"))
-    if _exists(spark, f"{path}/members"):
+    if pipelines.read_or_none(spark, f"{path}/members") is not None:
         return CalibratedTrees.load(spark, path)
     train = split_features(spark, tables_dir).filter(F.col("split") == "train")
     model = calibration.fit_calibrated_trees(train, settings)
@@ -83,7 +88,7 @@ def trained_calibrated(spark: SparkSession, tables_dir: str, settings: training.
 def run_log(spark: SparkSession, tables_dir: str) -> str:
     """The run log of these tables, seeded from their run table the first time."""
     path = output_path(spark, "run_log", input_key(tables_dir, JOB_SETTINGS, "runs"))
-    if not _exists(spark, path):
+    if pipelines.read_or_none(spark, path) is None:
         write_table(table(spark, tables_dir, "model_runs").dropDuplicates(["run_id"]), path)
     return path
 
@@ -236,7 +241,7 @@ def model_roundtrip(spark, tables_dir):
 def scoring_model(spark: SparkSession, tables_dir: str) -> CalibratedTrees:
     """The saved calibrated champion; calibrated from these tables first when none is saved."""
     path = _store(spark, "calibrated")
-    if not _exists(spark, f"{path}/members"):
+    if pipelines.read_or_none(spark, f"{path}/members") is None:
         trained_calibrated(spark, tables_dir).save(path)
     return CalibratedTrees.load(spark, path)
 

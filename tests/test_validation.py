@@ -93,3 +93,17 @@ def test_csv_extract_keeps_question_marks_and_drops_missing_tokens(spark):
         handle.write("encounter_id,race,max_glu_serum\n1,?,None\n2,NA,>300\n3,,Norm\n")
     got = {r.encounter_id: (r.race, r.max_glu_serum) for r in read_encounter_csv(spark, path).collect()}
     assert got == {"1": ("?", None), "2": (None, ">300"), "3": (None, "Norm")}
+
+
+def test_tab_separated_dictionary_is_read_by_position_in_its_character_set(spark):
+    from staylens.sources.tables import read_dictionary_text
+
+    folder = tempfile.mkdtemp(prefix="staylens-dict-")
+    path = os.path.join(folder, "codes.txt")
+    with open(path, "w", encoding="iso-8859-1") as handle:
+        handle.write("DIAGNOSIS CODE\tLONG DESCRIPTION\tSHORT DESCRIPTION\tNOTES\n")
+        handle.write("0389\tSepticemia NOS caf\u00e9\tSepticemia NOS\t\n")
+        handle.write("25002\tDiabetes type II\tDMII\tx\n")
+    got = read_dictionary_text(spark, path).collect()
+    assert [tuple(r) for r in got] == [("0389", "Septicemia NOS caf\u00e9", "Septicemia NOS"), ("25002", "Diabetes type II", "DMII")]
+    assert read_dictionary_text(spark, path).columns == ["diagnosis", "long", "short"]

@@ -43,8 +43,11 @@ def rank_within_entity(
     hot = sizes.filter(F.col("_rows") > group_row_limit).withColumn(
         "_splits", F.least(F.lit(max_splits), F.ceil(F.col("_rows") / F.lit(group_row_limit))).cast("int")
     )
-    # At most (rows / group_row_limit) entities can be hot, which bounds this table.
-    hot_count = hot.count()
+    # At most rows / group_row_limit entities can be hot and the splits add up to
+    # at most rows / group_row_limit plus one per hot entity, which bounds the
+    # edge and offset tables below.
+    totals = hot.agg(F.count(F.lit(1)).alias("n"), F.sum("_splits").alias("splits")).first()
+    hot_count, total_splits = int(totals["n"]), int(totals["splits"] or 0)
     if hot_count == 0:
         w = Window.partitionBy(entity).orderBy(order)
         ranked = keyed.withColumn(out, (F.row_number().over(w) - 1).cast("bigint"))
@@ -63,7 +66,7 @@ def rank_within_entity(
             ).alias("_edges"),
         )
     )
-    edges = F.broadcast(edges) if hot_count <= BROADCAST_ROW_LIMIT else edges
+    edges = F.broadcast(edges) if total_splits <= BROADCAST_ROW_LIMIT else edges
     with_sub = keyed.join(edges, entity, "left").withColumn(
         "_sub",
         F.coalesce(F.size(F.filter(F.col("_edges"), lambda e: e < F.col(order))), F.lit(0)),
@@ -76,8 +79,8 @@ def rank_within_entity(
         .withColumn("_offset", F.coalesce(F.sum("_in_sub").over(before), F.lit(0)))
         .drop("_in_sub")
     )
-    # One offset row per (hot entity, sub-range): bounded by hot entities times splits.
-    offsets = F.broadcast(offsets) if hot_count * max_splits <= BROADCAST_ROW_LIMIT else offsets
+    # One offset row per (hot entity, sub-range): as many rows as splits.
+    offsets = F.broadcast(offsets) if total_splits <= BROADCAST_ROW_LIMIT else offsets
     w = Window.partitionBy(entity, "_sub").orderBy(order)
     ranked = (
         with_sub.drop("_edges")

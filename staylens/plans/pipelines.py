@@ -94,6 +94,7 @@ def quarantine_invalid_rows(encounters: DataFrame, path: str) -> DataFrame:
 def drift_gate(encounters: DataFrame, baseline: DataFrame) -> DataFrame:
     """(column_name, psi, drifted); raises, naming the columns, when any has drifted."""
     flags = drift.drift_flags(drift.psi_total(drift.psi_detail(baseline, drift.distribution_profile(encounters))))
+    # One row per monitored column.
     rows = flags.collect()
     spark = encounters.sparkSession
     result = spark.createDataFrame(rows, flags.schema)

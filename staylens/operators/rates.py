@@ -266,3 +266,23 @@ SELECT r.admission_type_id, m.description, r.encounters, r.positives, r.readmitt
 FROM r LEFT JOIN (SELECT code_id, description FROM id_mappings WHERE code_set = 'admission_type_id') m
   ON m.code_id = r.admission_type_id
 """
+
+
+# Specialty texts longer than this are free-text notes rather than a specialty name.
+SPECIALTY_NAME_LIMIT = 60
+NOTE_BUCKET = "(free-text note)"
+
+
+def rate_by_specialty(encounters: DataFrame, limit: int = SPECIALTY_NAME_LIMIT) -> DataFrame:
+    """The rate per admitting specialty; long free-text notes share one bucket, ``?`` stays a value."""
+    rows = _stays(encounters, "medical_specialty").filter(F.col("medical_specialty").isNotNull())
+    specialty = F.when(F.length("medical_specialty") > F.lit(limit), F.lit(NOTE_BUCKET)).otherwise(F.col("medical_specialty"))
+    return rows.groupBy(specialty.alias("medical_specialty")).agg(*rate_aggregates())
+
+
+RATE_BY_SPECIALTY_SQL = _rate_sql(
+    "medical_specialty",
+    f"""(SELECT * REPLACE (CASE WHEN length(medical_specialty) > 60 THEN '(free-text note)' ELSE medical_specialty END
+        AS medical_specialty) FROM {_LABELLED})""",
+    "medical_specialty IS NOT NULL",
+)

@@ -333,3 +333,7 @@ def request_prepare(spark, tables_dir):
         requests(spark, tables_dir), output_path(spark, "requests", "accepted"), output_path(spark, "quarantine", "requests")
     )
     return accepted
+
+
+def rate_by_specialty(spark, tables_dir):
+    return rates.rate_by_specialty(encounters(spark, tables_dir))

@@ -91,7 +91,14 @@ def cohort_split(spark, tables_dir):
 
 
 def status_flags(spark, tables_dir):
-    return features.status_flags(encounters(spark, tables_dir))
+    """The 0/1 medicine flags; also stores how many alive encounters hold an unknown status.
+
+    The feature build stops on any such encounter, so the count is kept as a
+    report beside the flags.
+    """
+    rows = encounters(spark, tables_dir)
+    write_table(features.unknown_status_count(rows), output_path(spark, "reports", "unknown_statuses"))
+    return features.status_flags(rows)
 
 
 def active_count(spark, tables_dir):

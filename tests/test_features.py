@@ -17,7 +17,7 @@ def _label_rows(spark):
         (4, "def", "NO", "[10-20)", 26),
         (5, "abc", "<30", "[50-100)", 15),
         (6, "abc", ">30", "[150-200)", 1),
-        # Odd rows: lower case, trailing blank, NULL outcome, malformed bands, NULL disposition.
+        # Made-up rows for the test; odd ones: lower case, trailing blank, NULL outcome, malformed bands, NULL disposition.
         (7, "x", "no", ">200", None),
         (8, "x", "NO ", "(0-100]", 30),
         (9, "x", None, "75", 20),
@@ -54,7 +54,7 @@ def test_cohorts_put_every_encounter_in_one_side(spark):
 def test_code_slots_are_counted_per_slot_and_in_total(spark):
     rows = [(1, "mno", "abc", "pqr"), (2, "abc", "def", "pqr"), (3, "pqr", "abc", "def"),
             (4, "abc", "def", "stu"), (5, "stu", "abc", "def"), (6, "stu", "abc", "def"),
-            # Odd rows: a repeated encounter, NULL slots, a case variant and a leading blank.
+            # Made up for the test; odd rows: a repeated encounter, NULL slots, a case variant and a leading blank.
             (6, "stu", "abc", "def"), (7, None, "ABC", " abc")]
     df = spark.createDataFrame(rows, "encounter_id bigint, diag_1 string, diag_2 string, diag_3 string")
     got = {r.diag: (r.diag_1_ct, r.diag_2_ct, r.diag_3_ct, r.total_ct) for r in codes.code_frequency(df).collect()}
@@ -141,3 +141,17 @@ def test_random_feature_ignores_partitioning_and_looks_uniform(spark):
         assert 0.0 <= v < 1.0
         tenths[int(v * 10)] += 1
     assert all(abs(t / len(one) - 0.1) < 0.01 for t in tenths)
+
+
+def test_unknown_statuses_are_counted_among_alive_encounters_only(spark):
+    base = {m: "No" for m in MEDICINE_COLUMNS}
+    rows = [
+        (1, 1, *base.values()),
+        (2, 1, *dict(base, insulin="steady").values()),
+        (2, 1, *dict(base, insulin="steady").values()),
+        (3, 11, *dict(base, metformin=None).values()),
+        (4, None, *dict(base, acarbose="Sometimes").values()),
+    ]
+    schema = "encounter_id bigint, discharge_disposition_id bigint, " + ", ".join(f"{m} string" for m in MEDICINE_COLUMNS)
+    got = features.unknown_status_count(spark.createDataFrame(rows, schema)).first().unknown_status_rows
+    assert got == 2

@@ -165,6 +165,7 @@ def test_bootstrap_interval_matches_row_resampling(spark):
 
 
 def test_champion_is_kept_on_ties_and_promoted_beyond_the_margin(spark):
+    # Made-up run records for the test, one cut short and one with a nan precision.
     runs = spark.createDataFrame(
         [
             (1, "m", "2025-06-01 00:00:00", '{"model_hash": "old", "precision": "0.70", "recall": "0.2", "confusion_matrix": "x"}'),

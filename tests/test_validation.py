@@ -15,6 +15,7 @@ from staylens.sources.tables import read_encounter_csv, table
 
 
 def _rows(spark):
+    # Made-up encounters for the test, with deliberately broken values.
     cols = "encounter_id bigint, patient_nbr bigint, race string, gender string, age string, weight string, " \
            "admission_type_id bigint, discharge_disposition_id bigint, admission_source_id bigint, " \
            "time_in_hospital bigint, readmitted string"

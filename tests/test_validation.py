@@ -108,3 +108,15 @@ def test_tab_separated_dictionary_is_read_by_position_in_its_character_set(spark
     got = read_dictionary_text(spark, path).collect()
     assert [tuple(r) for r in got] == [("0389", "Septicemia NOS caf\u00e9", "Septicemia NOS"), ("25002", "Diabetes type II", "DMII")]
     assert read_dictionary_text(spark, path).columns == ["diagnosis", "long", "short"]
+
+
+def test_integer_columns_read_as_text_are_checked_for_casts(spark):
+    # Made-up text extract for the test, with values that do not cast.
+    df = spark.createDataFrame(
+        [("1", "10", "3"), ("2", "x", "3"), ("3", None, " 4 "), ("4", "12.5", "")],
+        "encounter_id string, patient_nbr string, time_in_hospital string",
+    )
+    got = {r.column_name: r.failures for r in validation.text_cast_failures(df).collect()}
+    assert got == {"encounter_id": 0, "patient_nbr": 2, "time_in_hospital": 1}
+    typed = _rows(spark)
+    assert validation.text_cast_failures(typed).count() == 0

@@ -16,9 +16,10 @@ from pyspark.errors import AnalysisException
 from staylens.functions import MEDICINE_COLUMNS, binary_label, expired, medicine_count
 from staylens.operators import drift, validation
 from staylens.operators.codes import top_codes
+from staylens.operators.features import distinct_values
 from staylens.operators.common import distinct_encounters
 from staylens.operators.history import prior_count
-from staylens.sources.tables import union_all, write_choice_list, write_table
+from staylens.sources.tables import write_choice_list, write_table
 
 # The model's 19 inputs, in the order a scoring request lists them.
 MODEL_FEATURES = (
@@ -47,17 +48,18 @@ CHOICE_COLUMNS = ("race", "age", "gender")
 
 
 def lookup_lists(encounters: DataFrame, k: int = 100) -> DataFrame:
-    """(list_name, value, total_ct): the top codes and the distinct race, age and gender values."""
+    """(list_name, value, total_ct): the top codes and the distinct race, age and gender values.
+
+    The three value lists come from one scan: the columns are unpivoted and made
+    distinct together.
+    """
     codes = top_codes(encounters, k).select(
         F.lit("diag").alias("list_name"), F.col("diag").alias("value"), "total_ct"
     )
-    choices = [
-        encounters.select(
-            F.lit(c).alias("list_name"), F.col(c).alias("value"), F.lit(None).cast("bigint").alias("total_ct")
-        ).distinct()
-        for c in CHOICE_COLUMNS
-    ]
-    return union_all([codes, *choices])
+    choices = distinct_values(encounters, CHOICE_COLUMNS).select(
+        F.col("column_name").alias("list_name"), "value", F.lit(None).cast("bigint").alias("total_ct")
+    )
+    return codes.unionByName(choices)
 
 
 def lookup_export(encounters: DataFrame, out_dir: str, k: int = 100) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, quality, token_store
+from staylens.llm import bpe, quality, simhash, token_store
 from staylens.llm.common import stored
 from staylens.llm.words import tokenizer_path
 
@@ -44,3 +44,10 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_store.tokens(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near-duplicates it belongs to."""
+    return simhash.grouped(documents(spark, tables_dir)).withColumn(
+        "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    )

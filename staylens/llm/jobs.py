@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, quality, simhash, token_store
+from staylens.llm import bpe, quality, simhash, substring_dedup, token_store
 from staylens.llm.common import stored
 from staylens.llm.words import tokenizer_path
 
@@ -51,3 +51,10 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.grouped(documents(spark, tables_dir)).withColumn(
         "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of what is left."""
+    return substring_dedup.deduplicated(documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )

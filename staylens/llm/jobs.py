@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, quality, simhash, substring_dedup, token_store
+from staylens.llm import bpe, decontamination, quality, simhash, substring_dedup, token_store
 from staylens.llm.common import stored
 from staylens.llm.words import tokenizer_path
 
@@ -58,3 +58,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return substring_dedup.deduplicated(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document comes from benchmark items, and from which."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    marked = decontamination.marked(documents(spark, tables_dir).select("doc_id", "text"), benchmark)
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, decontamination, quality, simhash, substring_dedup, token_store
+from staylens.llm import bpe, decontamination, line_dedup, pii, quality, simhash, substring_dedup, token_store
 from staylens.llm.common import stored
 from staylens.llm.words import tokenizer_path
 
@@ -72,3 +72,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    return line_dedup.deduplicated(documents(spark, tables_dir)).select("doc_id", "n_dropped_lines", "text")
+
+
+def private_documents(spark: SparkSession, tables_dir: str, key: str = "staylens") -> DataFrame:
+    """Every document with stand-ins for personal data. Production runs pass a secret key."""
+    return pii.pseudonymized(documents(spark, tables_dir), key).select("doc_id", "n_entities", "text")

@@ -74,11 +74,11 @@ def expired(disposition: str | Column = "discharge_disposition_id", ids=EXPIRED_
 def weight_midpoint(weight: str | Column = "weight") -> Column:
     """Midpoint of a band such as ``[50-75)``, N for ``>N``, NULL for ``?`` or malformed text."""
     w = _col(weight)
-    band = r"^[\[(]([0-9]+)-([0-9]+)[)\]]$"
+    band = r"^[\[(]([0-9]+)-([0-9]+)[)\]]\z"
     lo = F.regexp_extract(w, band, 1).cast("double")
     hi = F.regexp_extract(w, band, 2).cast("double")
     return (
-        F.when(w.rlike(r"^>[0-9]+$"), F.substring(w, 2, 1 << 20).cast("double"))
+        F.when(w.rlike(r"^>[0-9]+\z"), F.substring(w, 2, 1 << 20).cast("double"))
         .when(w.rlike(band), (lo + hi) / F.lit(2.0))
         .otherwise(F.lit(None).cast("double"))
     )

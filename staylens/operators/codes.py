@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import code_prefix, normalize_code, tokens
-from staylens.operators.common import alive, distinct_encounters, join_small
+from staylens.operators.common import alive, distinct_encounters
 
 SLOTS = ("diag_1", "diag_2", "diag_3")
 
@@ -74,12 +74,7 @@ def dictionary_join(encounters: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     counts = code_frequency(encounters).withColumn("key", normalize_code("diag"))
     entries = dictionary_entries(dictionary).filter(F.col("diagnosis") != F.lit(""))
-    joined = join_small(
-        counts,
-        entries.withColumnRenamed("diagnosis", "key"),
-        "key",
-        "left",
-    )
+    joined = counts.join(entries.withColumnRenamed("diagnosis", "key"), "key", "left")
     return joined.select(
         "diag", "key", "diag_1_ct", "diag_2_ct", "diag_3_ct", "total_ct", "long", "short"
     ).orderBy(F.desc("total_ct"), F.asc("diag"))
@@ -90,12 +85,16 @@ def dictionary_coverage(encounters: DataFrame, dictionary: DataFrame, slots=SLOT
     stays = distinct_encounters(encounters.select("encounter_id", *slots))
     per_code = code_occurrences(stays, slots).groupBy("slot", "diag").agg(F.count(F.lit(1)).alias("n"))
     known = dictionary_entries(dictionary).select(F.col("diagnosis").alias("key")).distinct().withColumn("known", F.lit(True))
-    flagged = join_small(per_code.withColumn("key", normalize_code("diag")), known, "key", "left")
+    flagged = per_code.withColumn("key", normalize_code("diag")).join(known, "key", "left")
     matched = F.sum(F.when(F.col("known") & (F.col("key") != F.lit("")), F.col("n")).otherwise(F.lit(0)))
-    return flagged.groupBy("slot").agg(
-        F.sum("n").cast("bigint").alias("occurrences"),
-        matched.cast("bigint").alias("matched"),
-        (matched / F.sum("n")).cast("double").alias("matched_share"),
+    counted = flagged.groupBy("slot").agg(F.sum("n").alias("occurrences"), matched.alias("matched"))
+    # A slot without any code has a row too.
+    every = encounters.sparkSession.range(1).select(F.explode(F.lit(list(slots))).alias("slot"))
+    return every.join(counted, "slot", "left").select(
+        "slot",
+        F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences"),
+        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
+        (F.col("matched") / F.col("occurrences")).cast("double").alias("matched_share"),
     )
 
 
@@ -146,7 +145,7 @@ def prefix_join(encounters: DataFrame, dictionary: DataFrame, slot: str = "diag_
     """Each alive encounter with its primary code's category and the category's label."""
     stays = alive(distinct_encounters(encounters.select("encounter_id", "discharge_disposition_id", slot)))
     with_prefix = stays.select("encounter_id", code_prefix(slot).alias("first_three"))
-    joined = join_small(with_prefix, category_label(dictionary), "first_three", "left")
+    joined = with_prefix.join(category_label(dictionary), "first_three", "left")
     return joined.select("encounter_id", "first_three", "representative_term_first")
 
 

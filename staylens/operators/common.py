@@ -1,4 +1,4 @@
-"""Building blocks shared by the operators: deduplication, checked broadcasts, rate columns."""
+"""Building blocks shared by the operators: deduplication, cohorts, rate columns."""
 
 from __future__ import annotations
 
@@ -7,37 +7,14 @@ from pyspark.sql import functions as F
 
 from staylens.functions import binary_label, expired
 
-# Largest dimension, in rows, that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def distinct_encounters(df: DataFrame) -> DataFrame:
+    """One row per stay. Copies repeat the whole row, so select the needed columns first.
 
-# Rows with at most this many columns are deduplicated by shuffling the rows themselves.
-NARROW_COLUMNS = 8
-
-
-def distinct_encounters(df: DataFrame, key: str = "encounter_id") -> DataFrame:
-    """One row per key. Repeated keys repeat the whole row, so any copy will do.
-
-    Narrow rows are deduplicated by a hash aggregate on all their columns
-    (copies are equal in every column), which combines copies map-side, so even
-    a key with a huge number of copies collapses before the shuffle; grouping on
-    the key alone would keep text columns in a sort-based aggregate. Wide rows
-    avoid shuffling the rows themselves: only keys are
-    counted (again combined map-side), rows whose key occurs once pass through
-    untouched, and only the repeated keys' rows are deduplicated. The repeated
-    keys are broadcast only when their number is within the broadcast limit.
+    A hash aggregate combines copies before the shuffle, so a stay with a huge number
+    of copies collapses early.
     """
-    if len(df.columns) <= NARROW_COLUMNS:
-        return df.distinct()
-    repeated = (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1).select(key)
-    )
-    if not fits_broadcast(repeated):
-        return df.dropDuplicates([key])
-    marks = F.broadcast(repeated.filter(F.col(key).isNotNull()))
-    once = df.filter(F.col(key).isNotNull()).join(marks, key, "left_anti")
-    copies = df.join(marks, key, "left_semi").unionByName(df.filter(F.col(key).isNull()))
-    return once.unionByName(copies.dropDuplicates([key]))
+    return df.distinct()
 
 
 def labelled(df: DataFrame, outcome: str = "readmitted", label: str = "y") -> DataFrame:
@@ -50,21 +27,6 @@ def alive(df: DataFrame, disposition: str = "discharge_disposition_id") -> DataF
     return df.filter(~expired(disposition))
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when the frame has at most ``max_rows`` rows; reads no more than that many."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Joins a dimension, broadcasting it only when its row count is within the limit.
-
-    A larger dimension is joined by shuffle; adaptive execution then splits skewed keys.
-    """
-    if fits_broadcast(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def rate_aggregates(label: str = "y", entity: str = "patient_nbr") -> list[Column]:
     """Encounters with a known patient, positives over all encounters, and their ratio."""
     encounters = F.count(F.col(entity))

@@ -10,85 +10,42 @@ of the patient's rows in the sub-ranges before it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.common import BROADCAST_ROW_LIMIT, distinct_encounters
-
-# Rows of one patient that one window task ranks before the patient is split.
-GROUP_ROW_LIMIT = 1_000_000
-
-# Most sub-ranges one patient is split into.
-MAX_SPLITS = 1024
+from staylens.operators.common import distinct_encounters
+from staylens.session import output_path
 
 
-def rank_within_entity(
-    df: DataFrame,
-    entity: str,
-    order: str,
-    out: str = "rank",
-    group_row_limit: int = GROUP_ROW_LIMIT,
-    max_splits: int = MAX_SPLITS,
-) -> DataFrame:
+def rank_within_entity(df: DataFrame, entity: str, order: str, out: str = "rank", ranges: int | None = None) -> DataFrame:
     """Adds the 0-based position of each row within its entity, in ascending ``order``.
 
     ``df`` must hold one row per (entity, order) pair. Rows whose entity is NULL get
-    NULL. Entities with more than ``group_row_limit`` rows are split into up to
-    ``max_splits`` ordered sub-ranges so that no task ranks a whole hot entity.
+    NULL. Rows are dealt into even ranges of (entity, order) and stored with the number
+    of their range. Each range ranks its own rows, and an entity that goes on over
+    several ranges adds the rows it has in earlier ones, so no task ranks a whole hot
+    entity, however large it is. Without ``ranges`` Spark chooses their number by size.
     """
-    keyed = df.filter(F.col(entity).isNotNull())
-    orphans = df.filter(F.col(entity).isNull()).withColumn(out, F.lit(None).cast("bigint"))
-
-    sizes = keyed.groupBy(entity).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.filter(F.col("_rows") > group_row_limit).withColumn(
-        "_splits", F.least(F.lit(max_splits), F.ceil(F.col("_rows") / F.lit(group_row_limit))).cast("int")
-    )
-    # At most rows / group_row_limit entities can be hot and the splits add up to
-    # at most rows / group_row_limit plus one per hot entity, which bounds the
-    # edge and offset tables below.
-    totals = hot.agg(F.count(F.lit(1)).alias("n"), F.sum("_splits").alias("splits")).first()
-    hot_count, total_splits = int(totals["n"]), int(totals["splits"] or 0)
-    if hot_count == 0:
-        w = Window.partitionBy(entity).orderBy(order)
-        ranked = keyed.withColumn(out, (F.row_number().over(w) - 1).cast("bigint"))
-        return ranked.unionByName(orphans)
-
-    hot_keys = F.broadcast(hot) if hot_count <= BROADCAST_ROW_LIMIT else hot
-    grid = [i / max_splits for i in range(1, max_splits)]
-    edges = (
-        keyed.join(hot_keys, entity)
-        .groupBy(entity, "_splits")
-        .agg(F.percentile_approx(order, grid, 10 * max_splits).alias("_grid"))
-        .select(
-            entity,
-            F.expr(
-                f"transform(sequence(1, _splits - 1), k -> element_at(_grid, cast(k * {max_splits} / _splits as int)))"
-            ).alias("_edges"),
-        )
-    )
-    edges = F.broadcast(edges) if total_splits <= BROADCAST_ROW_LIMIT else edges
-    with_sub = keyed.join(edges, entity, "left").withColumn(
-        "_sub",
-        F.coalesce(F.size(F.filter(F.col("_edges"), lambda e: e < F.col(order))), F.lit(0)),
-    )
-    before = Window.partitionBy(entity).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        with_sub.filter(F.col("_edges").isNotNull())
-        .groupBy(entity, "_sub")
-        .agg(F.count(F.lit(1)).alias("_in_sub"))
-        .withColumn("_offset", F.coalesce(F.sum("_in_sub").over(before), F.lit(0)))
-        .drop("_in_sub")
-    )
-    # One offset row per (hot entity, sub-range): as many rows as splits.
-    offsets = F.broadcast(offsets) if total_splits <= BROADCAST_ROW_LIMIT else offsets
-    w = Window.partitionBy(entity, "_sub").orderBy(order)
-    ranked = (
-        with_sub.drop("_edges")
-        .join(offsets, [entity, "_sub"], "left")
-        .withColumn(out, (F.row_number().over(w) - 1 + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint"))
-        .drop("_sub", "_offset")
+    spark = df.sparkSession
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), entity, order)
+    path = output_path(spark, "ranges", uuid.uuid4().hex)
+    dealt.withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    before = Window.partitionBy(entity).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only entities that cross a border have earlier rows: one per range at most.
+    earlier = (
+        ranged.filter(F.col(entity).isNotNull())
+        .groupBy(entity, "_range")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_earlier", F.sum("_rows").over(before))
+        .filter(F.col("_earlier") > 0)
+        .drop("_rows")
     )
-    return ranked.unionByName(orphans)
+    own = F.row_number().over(Window.partitionBy(entity, "_range").orderBy(order)) - 1
+    rank = F.when(F.col(entity).isNotNull(), own + F.coalesce("_earlier", F.lit(0)))
+    return ranged.join(earlier, [entity, "_range"], "left").select(*df.columns, rank.cast("bigint").alias(out))
 
 
 def entity_stays(df: DataFrame, key: str = "encounter_id", entity: str = "patient_nbr", carry=()) -> DataFrame:
@@ -104,7 +61,7 @@ def prior_count(
     key: str = "encounter_id",
     entity: str = "patient_nbr",
     out: str = "prior_readmissions",
-    group_row_limit: int = GROUP_ROW_LIMIT,
+    ranges: int | None = None,
     carry=(),
 ) -> DataFrame:
     """Number of the entity's distinct earlier stays for each stay, whatever their outcome.
@@ -113,7 +70,7 @@ def prior_count(
     Carried columns must be equal on all copies of a stay.
     """
     stays = entity_stays(df, key, entity, carry)
-    ranked = rank_within_entity(stays, entity, key, out, group_row_limit=group_row_limit)
+    ranked = rank_within_entity(stays, entity, key, out, ranges=ranges)
     return ranked.select(key, entity, out, *carry)
 
 
@@ -122,10 +79,10 @@ def running_count(
     key: str = "encounter_id",
     entity: str = "patient_nbr",
     out: str = "running_count",
-    group_row_limit: int = GROUP_ROW_LIMIT,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Number of the entity's distinct stays up to and including each stay."""
-    ranked = prior_count(df, key, entity, "_prior", group_row_limit)
+    ranked = prior_count(df, key, entity, "_prior", ranges)
     return ranked.select(key, entity, (F.col("_prior") + 1).alias(out))
 
 
@@ -149,7 +106,7 @@ def repeat_example(df: DataFrame, columns, key: str = "encounter_id", entity: st
 def patient_stays(df: DataFrame, patient, columns, key: str = "encounter_id", entity: str = "patient_nbr") -> DataFrame:
     """All distinct stays of one entity (or of ``df`` when ``patient`` is None), chosen columns."""
     rows = df if patient is None else df.filter(F.col(entity) == F.lit(patient))
-    return distinct_encounters(rows.select(*columns), key)
+    return distinct_encounters(rows.select(*columns))
 
 
 _DISTINCT = "(SELECT DISTINCT ON (encounter_id) * FROM encounters)"

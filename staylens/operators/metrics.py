@@ -23,7 +23,7 @@ EDGE_BUCKETS = 4096
 
 def scored_set(encounters: DataFrame, key: str = "encounter_id") -> DataFrame:
     """(encounter_id, y, p): one row per distinct encounter with its label and test score."""
-    stays = distinct_encounters(encounters.select(key, "readmitted"), key)
+    stays = distinct_encounters(encounters.select(key, "readmitted"))
     labelled = stays.select(key, binary_label("readmitted").alias("y"))
     return labelled.withColumn("p", scored_probability(key, "y"))
 

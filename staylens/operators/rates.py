@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import MEDICINE_COLUMNS, binary_label, code_prefix, medicine_count, weight_midpoint
 from staylens.operators.codes import category_label
-from staylens.operators.common import alive, distinct_encounters, join_small, labelled, rate_aggregates
+from staylens.operators.common import alive, distinct_encounters, labelled, rate_aggregates
 from staylens.operators.history import prior_count
 from staylens.session import ship_package
 
@@ -115,7 +115,7 @@ def rate_by_diagnosis_category(encounters: DataFrame, dictionary: DataFrame) ->
     """The rate per category of the primary code, labelled after aggregation."""
     rows = _stays(encounters, "diag_1").filter(F.col("diag_1").isNotNull())
     rates = rows.groupBy(code_prefix("diag_1").alias("first_three")).agg(*rate_aggregates())
-    labelled_rates = join_small(rates, category_label(dictionary), "first_three", "left")
+    labelled_rates = rates.join(category_label(dictionary), "first_three", "left")
     return labelled_rates.select(
         "first_three", "representative_term_first", "encounters", "positives", "readmitted_rate"
     )
@@ -128,7 +128,7 @@ def rate_by_admission_type(encounters: DataFrame, id_mappings: DataFrame) -> Dat
     names = id_mappings.filter(F.col("code_set") == F.lit("admission_type_id")).select(
         F.col("code_id").alias("admission_type_id"), "description"
     )
-    joined = join_small(rates, names, "admission_type_id", "left")
+    joined = rates.join(names, "admission_type_id", "left")
     return joined.select("admission_type_id", "description", "encounters", "positives", "readmitted_rate")
 
 
@@ -268,21 +268,10 @@ FROM r LEFT JOIN (SELECT code_id, description FROM id_mappings WHERE code_set =
 """
 
 
-# Specialty texts longer than this are free-text notes rather than a specialty name.
-SPECIALTY_NAME_LIMIT = 60
-NOTE_BUCKET = "(free-text note)"
-
-
-def rate_by_specialty(encounters: DataFrame, limit: int = SPECIALTY_NAME_LIMIT) -> DataFrame:
-    """The rate per admitting specialty; long free-text notes share one bucket, ``?`` stays a value."""
+def rate_by_specialty(encounters: DataFrame) -> DataFrame:
+    """The rate per admitting specialty, each value as stored."""
     rows = _stays(encounters, "medical_specialty").filter(F.col("medical_specialty").isNotNull())
-    specialty = F.when(F.length("medical_specialty") > F.lit(limit), F.lit(NOTE_BUCKET)).otherwise(F.col("medical_specialty"))
-    return rows.groupBy(specialty.alias("medical_specialty")).agg(*rate_aggregates())
+    return rows.groupBy("medical_specialty").agg(*rate_aggregates())
 
 
-RATE_BY_SPECIALTY_SQL = _rate_sql(
-    "medical_specialty",
-    f"""(SELECT * REPLACE (CASE WHEN length(medical_specialty) > 60 THEN '(free-text note)' ELSE medical_specialty END
-        AS medical_specialty) FROM {_LABELLED})""",
-    "medical_specialty IS NOT NULL",
-)
+RATE_BY_SPECIALTY_SQL = _rate_sql("medical_specialty", _LABELLED, "medical_specialty IS NOT NULL")

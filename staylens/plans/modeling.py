@@ -200,7 +200,8 @@ def champion_select(spark, tables_dir):
     model_hash = hashlib.md5(model.stages[0].getStatement().encode("utf-8")).hexdigest()
     challenger = registry.challenger_metrics(metrics.confusion_counts(scored), CHAMPION_NAME, model_hash)
     log = run_log(spark, tables_dir)
-    current = registry.champion_current(spark.read.parquet(log)).filter(F.col("model_name") == CHAMPION_NAME)
+    runs = table(spark, tables_dir, "model_runs")
+    current = registry.champion_current(runs).filter(F.col("model_name") == CHAMPION_NAME)
     decision = registry.champion_select(challenger, current)
     decided = spark.createDataFrame(decision.collect(), decision.schema)
     if decided.first()["promoted"]:

@@ -54,13 +54,19 @@ def encounter_load(df: DataFrame) -> DataFrame:
     return apply_missing_tokens(df)
 
 
-def read_encounter_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_encounter_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Reads a headered CSV extract; without a schema every column is text.
 
+    Quotes inside quoted fields are doubled. ``multi_line`` also accepts line breaks
+    inside fields; such files cannot be split, so each is read by one task.
+
     No value is turned into NULL by the CSV reader itself (``nullValue`` is set to
     a text that never occurs), so the exact missing-value rule applies afterwards.
     """
     reader = spark.read.option("header", True).option("nullValue", "\u0000").option("emptyValue", "")
+    reader = reader.option("escape", '"').option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     return encounter_load(reader.csv(path))
@@ -122,9 +128,12 @@ def write_choice_list(df: DataFrame, path: str) -> str:
     """Writes one comma-separated choice list with a header, as a single part file.
 
     Choice lists are bounded by the number of distinct values offered, so one
-    part file per list is cheap and easy for a form to read.
+    part file per list is cheap and easy for a form to read. Blanks stay as stored and
+    NULL is written as the text ``NULL``.
     """
-    df.coalesce(1).write.mode(_replace_mode(path)).option("header", True).csv(path)
+    writer = df.coalesce(1).write.mode(_replace_mode(path)).option("header", True).option("escape", '"')
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.option("nullValue", "NULL").csv(path)
     _MADE_HERE.add(path)
     return path
 

@@ -1,121 +1,112 @@
 """Scoring requests as they arrive, with Structured Streaming.
 
-Requests land as Parquet files in a folder and are read in arrival order. A
-request may arrive several times (retries, stored copies); only its earliest
-received copy counts. ``first_copies`` keeps one small state entry per recently
-seen request id: the first batch holding an id emits its earliest copy, later
-copies are dropped, and an event-time timeout on ``received_at`` removes the entry
-once the watermark has passed the retry horizon, so state stays bounded.
-
-Parsing and scoring are stateless, so the streamed result equals the batch
-result however the rows are split into batches. Progress lives in a checkpoint
-folder, so a stopped stream resumes where it stopped, and the file sink's commit
-log keeps a retried batch from adding rows twice; nothing is ever deleted.
+A request may arrive several times (retries, stored copies), at any distance; only its
+first copy counts. Every batch takes the earliest copy of each request and leaves out
+requests whose result an earlier batch has written, so nothing is lost or repeated
+however late it comes, and no state has to be kept or expired.
+
+Results are appended as *attempts*. A batch counts once its attempt is noted in the
+table of commits; of a batch that was retried after a failure only one attempt counts.
+Nothing is ever deleted. Progress lives in a checkpoint folder, so a stopped stream
+resumes where it stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staylens.operators import scoring
-from staylens.session import ship_package
 
 REQUEST_SCHEMA = "request_id bigint, sent_at timestamp, received_at timestamp, body string"
+REJECT_SCHEMA = "request_id bigint, received_at timestamp, reason string"
+SCORE_SCHEMA = "request_id bigint, prediction double, predicted_probability double"
+COMMIT_SCHEMA = "batch_id bigint, attempt string"
 
-# Longest delay between the first copy of a request and a retry that is still recognised.
-RETRY_HORIZON = "10 minutes"
-_HORIZON_MS = 10 * 60 * 1000
 
-
-def request_stream(spark: SparkSession, source: str, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of requests from the Parquet files in ``source`` (optionally matching a glob)."""
+def request_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of requests from the Parquet files in ``source``, which may also be a glob."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-def _emit_first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.sort_values("received_at", kind="stable").iloc[[0]]
-    received_ms = int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000)
-    state.update((received_ms,))
-    state.setTimeoutTimestamp(received_ms + _HORIZON_MS)
-    yield first[["request_id", "received_at", "body"]]
-
-
-def first_copies(stream: DataFrame, horizon: str = RETRY_HORIZON) -> DataFrame:
-    """(request_id, received_at, body) of each request's earliest copy, emitted once."""
-    ship_package(stream.sparkSession)
-    return (
-        stream.select("request_id", "received_at", "body")
-        .withWatermark("received_at", horizon)
-        .groupBy("request_id")
-        .applyInPandasWithState(
-            _emit_first,
-            outputStructType="request_id bigint, received_at timestamp, body string",
-            stateStructType="first_received_ms long",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
-def _run(query) -> None:
+class ResultTable:
+    """An append-only table in which every batch counts exactly once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        for folder, columns in ((f"{path}/rows", f"{schema}, attempt string"), (f"{path}/commits", COMMIT_SCHEMA)):
+            spark.createDataFrame([], columns).write.mode("append").parquet(folder)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all committed batches, or of those before the given one."""
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
+        if before is not None:
+            commits = commits.filter(F.col("batch_id") < before)
+        counted = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).select("attempt")
+        rows = self.spark.read.schema(f"{self.schema}, attempt string").parquet(f"{self.path}/rows")
+        return rows.join(counted, "attempt", "left_semi").drop("attempt")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        rows.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{self.path}/rows")
+        commit = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
+
+def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error
-
-
-def quarantine_stream(spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Appends (request_id, received_at, reason) of rejected requests to ``out``; returns the table."""
-    parsed = scoring.parse_requests(first_copies(request_stream(spark, source, file_glob, files_per_batch)))
-    rejects = parsed.filter(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
-    query = (
-        rejects.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.read.parquet(out)
-
-
-def score_stream(spark: SparkSession, model, source: str, scores_out: str, rejects_out: str, checkpoint: str,
-                 file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+
+
+def _first_copies(batch: DataFrame, written: list[DataFrame]) -> DataFrame:
+    """The earliest copy of each request that has no result yet."""
+    first = scoring.first_copies(batch)
+    for results in written:
+        first = first.join(results.select("request_id"), "request_id", "left_anti")
+    return first
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
+
+
+def quarantine_stream(
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Appends (request_id, received_at, reason) of rejected requests to ``out``; returns all of them."""
+    rejects = ResultTable(spark, out, REJECT_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first = _first_copies(batch, [rejects.read(before=batch_id)])
+        rejects.append(_rejected(scoring.parse_requests(first)), batch_id)
+
+    _run(request_stream(spark, source, files_per_batch), checkpoint, handle)
+    return rejects.read()
+
+
+def score_stream(
+    spark: SparkSession, model, source: str, scores_out: str, rejects_out: str, checkpoint: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Scores accepted requests with ``model`` (loaded once by the caller) and quarantines the rest.
 
-    Scores and rejects are two queries over the same source, each with its own
-    checkpoint and Spark's file sink, whose commit log makes every batch appear
-    exactly once even when a batch is retried. Returns the scores table.
+    Returns all scores. The rejects are read with ``ResultTable(spark, rejects_out, REJECT_SCHEMA).read()``.
     """
-    parsed = scoring.parse_requests(first_copies(request_stream(spark, source, file_glob, files_per_batch)))
-    accepted = parsed.filter(F.col("reason").isNull()).select("request_id", "received_at", *scoring.REQUEST_FIELDS)
-    scores = scoring.score_requests(accepted, model)
-    score_query = (
-        scores.writeStream.format("parquet")
-        .option("path", scores_out)
-        .option("checkpointLocation", f"{checkpoint}/scores")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(score_query)
-    quarantine_stream(spark, source, rejects_out, f"{checkpoint}/rejects", file_glob, files_per_batch)
-    return spark.read.parquet(scores_out).select("request_id", "prediction", "predicted_probability")
+    scores, rejects = ResultTable(spark, scores_out, SCORE_SCHEMA), ResultTable(spark, rejects_out, REJECT_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        first = _first_copies(batch, [scores.read(before=batch_id), rejects.read(before=batch_id)])
+        parsed = scoring.parse_requests(first).persist()
+        accepted = parsed.filter(F.col("reason").isNull()).select("request_id", "received_at", *scoring.REQUEST_FIELDS)
+        scores.append(scoring.score_requests(accepted, model), batch_id)
+        rejects.append(_rejected(parsed), batch_id)
+        parsed.unpersist()
+
+    _run(request_stream(spark, source, files_per_batch), checkpoint, handle)
+    return scores.read()

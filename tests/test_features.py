@@ -108,10 +108,10 @@ def test_prior_count_orders_stays_within_a_string_keyed_patient(spark):
 
 
 def test_hot_patients_are_split_and_ranked_exactly(spark):
-    # One patient holds most rows; a tiny per-task budget forces the split path.
+    # One patient holds most rows, which therefore lie in most of the ranges.
     rows = [(i, 7 if i % 4 else i) for i in range(1, 2001)] + [(5000 + i, None) for i in range(5)]
     df = spark.createDataFrame(rows, "encounter_id bigint, patient_nbr bigint").repartition(5)
-    split = {r.encounter_id: r.prior_readmissions for r in history.prior_count(df, group_row_limit=50).collect()}
+    split = {r.encounter_id: r.prior_readmissions for r in history.prior_count(df, ranges=16).collect()}
     plain = {r.encounter_id: r.prior_readmissions for r in history.prior_count(df).collect()}
     assert split == plain
     sevens = sorted(e for e, p in rows if p == 7)

@@ -139,7 +139,7 @@ def test_stream_restarts_without_losing_or_repeating_and_equals_batch(spark):
     want = sorted(tuple(r) for r in batch.collect())
     assert got == want
     assert len({r[0] for r in got}) == len(got) == 120
-    streamed_rejects = sorted(tuple(r) for r in spark.read.parquet(rejects).select("request_id", "received_at", "reason").collect())
+    streamed_rejects = sorted(tuple(r) for r in request_streams.ResultTable(spark, rejects, request_streams.REJECT_SCHEMA).read().collect())
     assert streamed_rejects == sorted(tuple(r) for r in rejected.collect())
 
 
@@ -150,3 +150,24 @@ def test_rejects_stream_matches_batch_rejects(spark):
     got = request_streams.quarantine_stream(spark, source, os.path.join(folder, "out"), os.path.join(folder, "ck"))
     want = {rid: reason for rid, _, reason in CASES if reason}
     assert {r.request_id: r.reason for r in got.collect()} == want
+
+
+def test_late_and_retried_requests_count_once(spark):
+    # Made-up requests without a usable body, one file per batch.
+    at = datetime(2026, 3, 2, 12)
+    arrivals = [[(1, at), (2, at)], [(1, at + timedelta(minutes=62)), (3, at - timedelta(days=1))], [(2, at), (4, at)]]
+    folder = tempfile.mkdtemp(prefix="staylens-late-test-")
+    source = os.path.join(folder, "requests.parquet")
+    args = (spark, f"{source}*", os.path.join(folder, "out"), os.path.join(folder, "ck"))
+    for rows in arrivals:
+        batch = spark.createDataFrame([(i, t, t, "{") for i, t in rows], request_streams.REQUEST_SCHEMA)
+        batch.coalesce(1).write.mode("append").parquet(source)
+        got = request_streams.quarantine_stream(*args, files_per_batch=1)
+    assert sorted((r.request_id, r.received_at) for r in got.collect()) == [(1, at), (2, at), (3, at - timedelta(days=1)), (4, at)]
+
+
+def test_body_must_be_one_object_and_may_repeat_extra_fields(spark):
+    # Made-up bodies.
+    rows = [(1, '{"a": 1} x'), (2, '{"a": 1}, {"a": 2}'), (3, '{"comment": "a", "comment": "b"}'), (4, "")]
+    parsed = scoring.parse_requests(spark.createDataFrame(rows, "request_id bigint, body string"))
+    assert {r.request_id: r.reason for r in parsed.collect()} == {1: "unparsable", 2: "unparsable", 3: "missing_field", 4: "unparsable"}

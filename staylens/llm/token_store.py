@@ -104,8 +104,10 @@ def written(docs: DataFrame, tokenizer: str, folder: str | None = None) -> str:
     runs = character_runs()
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
 
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    texts = [row[0] for row in sample.select(F.substring("text", 1, 4 * SAMPLE_IDS)).collect()]
+    # Ids are drawn first, so that only the sample's texts reach the driver.
+    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).collect()
+    sample = docs.filter(F.col("doc_id").isin([row["doc_id"] for row in drawn if row["doc_id"] is not None]))
+    texts = [row[0] for row in sample.select(F.substring("text", 1, 4 * SAMPLE_IDS)).limit(SAMPLE_DOCS).collect()]
     samples = [ids[: 4 * SAMPLE_IDS] for ids in serialized(library_encoder(definition, runs), texts)]
     dictionary = train_dictionary(samples)
     sha256 = hashlib.sha256(dictionary).hexdigest()

@@ -10,8 +10,6 @@ of the patient's rows in the sub-ranges before it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def rank_within_entity(df: DataFrame, entity: str, order: str, out: str = "rank"
     """
     spark = df.sparkSession
     dealt = df.repartitionByRange(*([ranges] if ranges else []), entity, order)
-    path = output_path(spark, "ranges", uuid.uuid4().hex)
+    path = output_path(spark, "ranges")
     dealt.withColumn("_range", F.spark_partition_id()).write.parquet(path)
     ranged = spark.read.parquet(path)
     before = Window.partitionBy(entity).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

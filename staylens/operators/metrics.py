@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from staylens.functions import binary_label, scored_probability
 from staylens.operators.common import distinct_encounters
+from staylens.session import output_path
 
 # Equal-mass bins of the debiased calibration error.
 EQUAL_MASS_BINS = 15
 
-# Value buckets used to find exact equal-mass edges without one global window.
-EDGE_BUCKETS = 4096
-
 
 def scored_set(encounters: DataFrame, key: str = "encounter_id") -> DataFrame:
     """(encounter_id, y, p): one row per distinct encounter with its label and test score."""
@@ -128,40 +126,62 @@ def _score_levels(scored: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
+def running_totals(rows: DataFrame, order: str, totals: dict[str, str], ranges: int | None = None) -> DataFrame:
+    """Adds, for each (column, new column) pair, the column's sum up to and including the row.
+
+    ``order`` must be unique. Rows are dealt into even ranges of it and stored with the
+    number of their range; each range adds up its own rows and starts from the total of
+    the ranges before it, so no task sees all rows.
+    """
+    spark = rows.sparkSession
+    path = output_path(spark, "ranges")
+    dealt = rows.repartitionByRange(*([ranges] if ranges else []), order)
+    dealt.withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    # One row per range.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_range").agg(*[F.sum(c).alias(out) for c, out in totals.items()])
+    starts = sums.select("_range", *[F.coalesce(F.sum(out).over(before), F.lit(0)).alias(f"_from_{out}") for out in totals.values()])
+    own = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(starts, "_range").select(
+        *rows.columns, *[(F.sum(c).over(own) + F.col(f"_from_{out}")).alias(out) for c, out in totals.items()]
+    )
+
+
 def _exact_edges(levels: DataFrame, n: int, bins: int) -> list[float]:
-    """Edge k (1..bins-1): the smallest score with at least k*n/bins rows at or below it.
+    """Edge k (1..bins-1): the smallest score with at least k*n/bins rows at or below it."""
+    cumulated = running_totals(levels.select("_p", "_n"), "_p", {"_n": "_cum"})
+    edges = [F.min(F.when(F.col("_cum") >= F.lit(k * n / bins), F.col("_p"))) for k in range(1, bins)]
+    return [float(edge) for edge in cumulated.agg(*edges).first()]
+
+
+def threshold_curve(scored: DataFrame, label: str = "y", score: str = "p", ranges: int | None = None) -> DataFrame:
+    """Per distinct score as cut-off: rows flagged, precision, recall, false alarms and ROC area so far.
 
-    Scores are first counted per value bucket; only the buckets that hold an edge
-    are ranked level by level, each in its own window partition.
+    ``area`` lies under the straight lines that join the points of all higher cut-offs and
+    this one, starting from (0, 0); at the lowest cut-off it is the whole area under the curve.
     """
-    bucket = F.least(F.greatest(F.floor(F.col("_p") * F.lit(EDGE_BUCKETS)), F.lit(0)), F.lit(EDGE_BUCKETS - 1)).cast("int")
-    with_bucket = levels.withColumn("_b", bucket)
-    per_bucket = with_bucket.groupBy("_b").agg(F.sum("_n").alias("_bn"))
-    ordered = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_bucket.withColumn("_start", F.coalesce(F.sum("_bn").over(ordered), F.lit(0)))
-    targets = [k * n / bins for k in range(1, bins)]
-    # At most EDGE_BUCKETS rows: the bucket table is bounded by a constant.
-    spans = sorted((r["_b"], r["_start"], r["_bn"]) for r in starts.collect())
-    holding = {}
-    for k, target in enumerate(targets, start=1):
-        for b, start, count in spans:
-            if start < target <= start + count:
-                holding.setdefault(b, []).append((k, target))
-                break
-    wanted = levels.sparkSession.createDataFrame(
-        [(b, start) for b, start, _ in spans if b in holding], "_b int, _start long"
+    positive = F.col(label).cast("bigint")
+    levels = scored.groupBy(F.col(score).alias("threshold")).agg(F.count(F.lit(1)).alias("_n"), F.sum(positive).alias("_pos"))
+    falling = levels.withColumn("_order", -F.col("threshold"))
+    counted = running_totals(falling, "_order", {"_n": "flagged", "_pos": "tp"}, ranges)
+    # The trapezoid of a level, in rows: its negatives times the mean of the positives before and after it.
+    strip = (F.col("_n") - F.col("_pos")) * (F.col("tp") - F.col("_pos") / F.lit(2.0))
+    summed = running_totals(counted.withColumn("_strip", strip), "_order", {"_strip": "_strips"}, ranges)
+    positives, negatives = (float(v or 0) for v in levels.agg(F.sum("_pos"), F.sum(F.col("_n") - F.col("_pos"))).first())
+
+    def share(part, whole: float):
+        return part / F.lit(whole) if whole else F.lit(0.0)
+
+    return summed.select(
+        "threshold",
+        "flagged",
+        "tp",
+        (F.col("tp") / F.col("flagged")).alias("precision"),
+        share(F.col("tp"), positives).alias("recall"),
+        share(F.col("flagged") - F.col("tp"), negatives).alias("false_positive_rate"),
+        share(F.col("_strips"), positives * negatives).alias("area"),
     )
-    fine = with_bucket.join(F.broadcast(wanted), "_b")
-    running = Window.partitionBy("_b").orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulated = fine.withColumn("_cum", F.col("_start") + F.sum("_n").over(running))
-    conditions = []
-    for b, pairs in holding.items():
-        for k, target in pairs:
-            conditions.append(
-                F.min(F.when((F.col("_b") == F.lit(b)) & (F.col("_cum") >= F.lit(target)), F.col("_p"))).alias(f"e{k}")
-            )
-    row = cumulated.agg(*conditions).first()
-    return [float(row[f"e{k}"]) for k in range(1, bins)]
 
 
 def _debiased(levels_binned: DataFrame, n: int) -> DataFrame:
@@ -294,3 +314,14 @@ SELECT CAST(CASE WHEN (SELECT d FROM tot) < (SELECT n FROM tot) / 4.0 THEN (SELE
   sqrt(greatest(sum(CASE WHEN nb >= 2 THEN nb / (SELECT n FROM tot) * ((mp - my) ^ 2 - my * (1 - my) / (nb - 1)) ELSE 0 END), 0)) AS calibration_error
 FROM per
 """
+
+THRESHOLD_CURVE_SQL = f"""
+WITH l AS (SELECT p, count(*) AS n, sum(y) AS pos FROM {_SCORED_SQL} GROUP BY p),
+c AS (SELECT p, sum(n) OVER w AS flagged, sum(pos) OVER w AS tp, (SELECT sum(pos) FROM l) AS all_pos,
+        (SELECT sum(n - pos) FROM l) AS all_neg FROM l WINDOW w AS (ORDER BY p DESC)),
+r AS (SELECT *, CASE WHEN all_pos = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / all_pos END AS recall,
+        CASE WHEN all_neg = 0 THEN 0.0 ELSE CAST(flagged - tp AS DOUBLE) / all_neg END AS fpr FROM c),
+s AS (SELECT *, (fpr - lag(fpr, 1, 0.0) OVER (ORDER BY p DESC)) * (recall + lag(recall, 1, 0.0) OVER (ORDER BY p DESC)) / 2 AS strip FROM r)
+SELECT p AS threshold, CAST(flagged AS BIGINT) AS flagged, CAST(tp AS BIGINT) AS tp, CAST(tp AS DOUBLE) / flagged AS precision,
+  recall, fpr AS false_positive_rate, sum(strip) OVER (ORDER BY p DESC) AS area FROM s
+"""

@@ -88,10 +88,9 @@ def rate_by_medicine_count(encounters: DataFrame, medicines=MEDICINE_COLUMNS) ->
     )
 
 
-def rate_by_prior_count(encounters: DataFrame, group_row_limit: int | None = None) -> DataFrame:
+def rate_by_prior_count(encounters: DataFrame) -> DataFrame:
     """The rate per number of the patient's earlier stays."""
-    extra = {} if group_row_limit is None else {"group_row_limit": group_row_limit}
-    ranked = prior_count(encounters, carry=("readmitted",), **extra)
+    ranked = prior_count(encounters, carry=("readmitted",))
     rows = ranked.withColumn("y", binary_label("readmitted"))
     return (
         rows.filter(F.col("prior_readmissions").isNotNull())

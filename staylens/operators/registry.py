@@ -11,14 +11,17 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.metrics import precision_recall_columns
+from staylens.sources.store import read_or_none
 
 # The smallest gain in the compared metric that promotes a challenger.
 PROMOTION_MARGIN = 0.0001
 
+RUN_SCHEMA = "run_id bigint, model_name string, recorded_at timestamp, record string"
+
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -54,16 +57,22 @@ def parse_record(record: str | Column = "record") -> Column:
     )
 
 
-def champion_current(runs: DataFrame) -> DataFrame:
+def champion_current(runs: DataFrame, with_record: bool = False) -> DataFrame:
     """One row per model name: the latest run and, when it is readable, its champion metrics.
 
     The latest run has the greatest ``recorded_at``, ties by greater ``run_id``;
-    earlier runs are never consulted. Repeated rows count once.
+    earlier runs are never consulted. Repeated rows count once. ``with_record`` adds the
+    champion's whole record.
     """
     latest = runs.groupBy("model_name").agg(
         F.max_by(F.struct("run_id", "record"), F.struct("recorded_at", "run_id")).alias("_latest")
     )
-    parsed = latest.select("model_name", F.col("_latest.run_id").alias("run_id"), parse_record("_latest.record").alias("_r"))
+    parsed = latest.select(
+        "model_name",
+        F.col("_latest.run_id").alias("run_id"),
+        F.col("_latest.record").alias("_record"),
+        parse_record("_latest.record").alias("_r"),
+    )
     has = F.col("_r.readable")
     return parsed.select(
         "model_name",
@@ -72,15 +81,42 @@ def champion_current(runs: DataFrame) -> DataFrame:
         F.when(has, F.col("_r.model_hash")).alias("model_hash"),
         F.when(has, F.col("_r.precision")).alias("precision"),
         F.when(has, F.col("_r.recall")).alias("recall"),
+        *([F.when(has, F.col("_record")).alias("record")] if with_record else []),
+    )
+
+
+def champion_history(runs: DataFrame) -> DataFrame:
+    """Per run: whether its record is readable, and the champion it met.
+
+    The champion that a run met is the record directly before it under the same model
+    name, by ``recorded_at`` and then ``run_id``, if that one is readable. The log has one
+    row per training run, so a name's rows fit one sorted window.
+    """
+    parsed = runs.distinct().select("run_id", "model_name", "recorded_at", parse_record("record").alias("_r"))
+    before = F.lag(F.struct("run_id", "_r")).over(Window.partitionBy("model_name").orderBy("recorded_at", "run_id"))
+    met = parsed.withColumn("_before", before)
+    champion = F.when(F.col("_before._r.readable"), F.col("_before"))
+    return met.select(
+        "run_id",
+        "model_name",
+        "recorded_at",
+        F.col("_r.readable").alias("readable"),
+        champion["run_id"].alias("champion_run_id"),
+        champion["_r"]["model_hash"].alias("champion_hash"),
+        champion["_r"]["precision"].alias("champion_precision"),
     )
 
 
-def challenger_metrics(counts: DataFrame, model_name: str, model_hash: str | Column) -> DataFrame:
-    """(model_name, model_hash, tn, fp, fn, tp, precision, recall) from one row of confusion counts."""
+def challenger_metrics(counts: DataFrame, model_name: str, model_hash: str | Column, settings: str | None = None) -> DataFrame:
+    """(model_name, model_hash, settings, tn, fp, fn, tp, precision, recall) from one row of confusion counts.
+
+    ``settings`` is a text from which the model can be trained again.
+    """
     hash_col = model_hash if isinstance(model_hash, Column) else F.lit(model_hash)
     return counts.select(
         F.lit(model_name).alias("model_name"),
         hash_col.alias("model_hash"),
+        F.lit(settings).cast("string").alias("settings"),
         "tn", "fp", "fn", "tp",
         *precision_recall_columns(),
     )
@@ -89,14 +125,14 @@ def challenger_metrics(counts: DataFrame, model_name: str, model_hash: str | Col
 def champion_select(challenger: DataFrame, current: DataFrame, margin: float = PROMOTION_MARGIN) -> DataFrame:
     """The promotion decision per model name of the challenger.
 
+    ``current`` comes from ``champion_current`` with the champions' records.
     The challenger wins when there is no champion or when champion minus
     challenger precision is at most ``-margin``; a tie keeps the champion.
     """
     champ = current.select(
         "model_name",
         F.when(F.col("has_champion"), F.col("precision")).alias("champion_precision"),
-        F.col("model_hash").alias("champion_hash"),
-        F.col("recall").alias("champion_recall"),
+        F.col("record").alias("champion_record"),
     )
     joined = challenger.join(champ, "model_name", "left")
     promoted = F.col("champion_precision").isNull() | (
@@ -107,38 +143,37 @@ def champion_select(challenger: DataFrame, current: DataFrame, margin: float = P
         "champion_precision",
         F.col("precision").alias("challenger_precision"),
         promoted.alias("promoted"),
-        "model_hash", "champion_hash", "champion_recall", "recall", "tn", "fp", "fn", "tp",
+        "model_hash", "champion_record", "settings", "recall", "tn", "fp", "fn", "tp",
     )
 
 
 def decision_record(decision: DataFrame) -> DataFrame:
     """(model_name, record): the champion record to append after a decision, metrics as text.
 
-    A promoted challenger writes its own hash and metrics; otherwise the champion's
-    hash and metrics are written again.
+    A promoted challenger writes its own hash, metrics and settings; otherwise the
+    champion's record is written again, unchanged.
     """
-    promoted = F.col("promoted")
     matrix = F.format_string("[[%d, %d], [%d, %d]]", "tn", "fp", "fn", "tp")
-    record = F.to_json(
+    own = F.to_json(
         F.struct(
-            F.when(promoted, F.col("model_hash")).otherwise(F.col("champion_hash")).alias("model_hash"),
-            F.when(promoted, F.col("recall").cast("string")).otherwise(F.col("champion_recall").cast("string")).alias("recall"),
-            F.when(promoted, F.col("challenger_precision").cast("string"))
-            .otherwise(F.col("champion_precision").cast("string"))
-            .alias("precision"),
-            F.when(promoted, matrix).alias("confusion_matrix"),
+            "model_hash",
+            F.col("recall").cast("string").alias("recall"),
+            F.col("challenger_precision").cast("string").alias("precision"),
+            matrix.alias("confusion_matrix"),
+            "settings",
         )
     )
+    record = F.when(F.col("promoted"), own).otherwise(F.col("champion_record"))
     return decision.select("model_name", record.alias("record"))
 
 
 def append_run(spark: SparkSession, run_log: str, records: DataFrame) -> DataFrame:
     """Appends records (one per decided model name) with the next run ids and the current time."""
-    base = spark.read.parquet(run_log).agg(F.max("run_id")).first()[0] or 0
+    runs = read_or_none(spark, run_log)
+    base = 0 if runs is None else runs.agg(F.max("run_id")).first()[0] or 0
     now = datetime.now(timezone.utc)
     staged = [(base + i + 1, r["model_name"], now, r["record"]) for i, r in enumerate(records.collect())]
-    schema = "run_id bigint, model_name string, recorded_at timestamp, record string"
-    spark.createDataFrame(staged, schema).write.mode("append").parquet(run_log)
+    spark.createDataFrame(staged, RUN_SCHEMA).write.mode("append").parquet(run_log)
     return spark.read.parquet(run_log)
 
 

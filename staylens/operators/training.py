@@ -53,13 +53,14 @@ LABEL = "readmitted_dummy"
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Settings of the boosted trees; the defaults follow common boosting defaults at fewer rounds."""
+    """Features and settings of the boosted trees; the defaults follow common boosting defaults at fewer rounds."""
 
     max_iter: int = 20
     max_depth: int = 6
     step_size: float = 0.3
     subsampling_rate: float = 1.0
     seed: int = 42
+    features: tuple[str, ...] = VECTOR_COLUMNS
 
 
 def holdout_split(rows: DataFrame, key: str = "encounter_id", test_share: float = 0.33, salt: str = "holdout") -> DataFrame:
@@ -93,24 +94,28 @@ def encoding_table(encoder: StringIndexerModel, columns=CATEGORY_COLUMNS, spark=
     return session.createDataFrame(rows, "column_name string, value string, category_index bigint")
 
 
-def _prepare_statement() -> str:
-    codes = ", ".join(f"CAST({c}_idx AS DOUBLE) AS {c}_ord" for c in CODE_COLUMNS)
-    numbers = ", ".join(
-        f"CAST(coalesce({c}, {MISSING_NUMBER}) AS DOUBLE) AS {c}_num" for c in NUMBER_COLUMNS
-    )
-    return f"SELECT *, {codes}, {numbers} FROM __THIS__"
+def vector_columns(features=VECTOR_COLUMNS) -> list[str]:
+    """The chosen features in vector order."""
+    return [c for c in VECTOR_COLUMNS if c in features]
+
 
+def preparation(encoder: StringIndexerModel, features=VECTOR_COLUMNS) -> PipelineModel:
+    """Encoder, missing-number fill and vector assembly of the chosen features, as one fitted pipeline.
 
-def preparation(encoder: StringIndexerModel) -> PipelineModel:
-    """Encoder, missing-number fill and vector assembly, as one fitted pipeline."""
-    inputs = [f"{c}_idx" for c in NOMINAL_COLUMNS] + [f"{c}_ord" for c in CODE_COLUMNS] + [f"{c}_num" for c in NUMBER_COLUMNS]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    return PipelineModel(stages=[encoder, SQLTransformer(statement=_prepare_statement()), assembler])
+    The encoder may know more columns than are chosen.
+    """
+    chosen = vector_columns(features)
+    derived = [f"CAST({c}_idx AS DOUBLE) AS {c}_ord" for c in chosen if c in CODE_COLUMNS]
+    derived += [f"CAST(coalesce({c}, {MISSING_NUMBER}) AS DOUBLE) AS {c}_num" for c in chosen if c in NUMBER_COLUMNS]
+    suffix = dict.fromkeys(NOMINAL_COLUMNS, "idx") | dict.fromkeys(CODE_COLUMNS, "ord") | dict.fromkeys(NUMBER_COLUMNS, "num")
+    assembler = VectorAssembler(inputCols=[f"{c}_{suffix[c]}" for c in chosen], outputCol="features")
+    statement = f"SELECT {', '.join(['*', *derived])} FROM __THIS__"
+    return PipelineModel(stages=[encoder, SQLTransformer(statement=statement), assembler])
 
 
 def category_bins(encoder: StringIndexerModel) -> int:
     """Bins the trees need: at least one per value of the widest category, NULL bucket included."""
-    widths = [len(labels) + 1 for column, labels in zip(CATEGORY_COLUMNS, encoder.labelsArray) if column in NOMINAL_COLUMNS]
+    widths = [len(labels) + 1 for column, labels in zip(encoder.getInputCols(), encoder.labelsArray) if column in NOMINAL_COLUMNS]
     return max([32, *widths])
 
 
@@ -132,10 +137,15 @@ def with_label(rows: DataFrame, label: str = LABEL) -> DataFrame:
     return rows.withColumn("label", F.col(label).cast("double"))
 
 
-def train_trees(train: DataFrame, settings: TreeSettings = TreeSettings()) -> PipelineModel:
-    """Fits encoder and boosted trees on the training rows; returns the whole scoring pipeline."""
-    encoder = fit_encoder(train)
-    prep = preparation(encoder)
+def train_trees(
+    train: DataFrame, settings: TreeSettings = TreeSettings(), encoder: StringIndexerModel | None = None
+) -> PipelineModel:
+    """Fits boosted trees on the training rows; returns the whole scoring pipeline.
+
+    Without a given encoder, the category codes are learned from the same rows.
+    """
+    encoder = encoder or fit_encoder(train)
+    prep = preparation(encoder, settings.features)
     trees = tree_classifier(settings, category_bins(encoder)).fit(prep.transform(with_label(train)))
     return PipelineModel(stages=[*prep.stages, trees])
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import calibration, codes, drift, features, history, metrics, rates, scoring, validation
 from staylens.plans import pipelines
 from staylens.session import output_path
+from staylens.sources.store import keep
 from staylens.sources.tables import dictionary_load, encounter_load, table, write_table
 
 # The placeholder number given to unidentified patients.
@@ -283,6 +284,10 @@ def debiased_calibration_error_approx(spark, tables_dir):
     return metrics.debiased_calibration_error_approx(scored(spark, tables_dir))
 
 
+def threshold_curve(spark, tables_dir):
+    return metrics.threshold_curve(scored(spark, tables_dir))
+
+
 def isotonic_fit(spark, tables_dir):
     return calibration.isotonic_fit(scored(spark, tables_dir))
 
@@ -294,7 +299,9 @@ def lookup_export(spark, tables_dir):
 
 
 def baseline_save(spark, tables_dir):
-    return pipelines.baseline_save(encounters(spark, tables_dir), output_path(spark, "drift_baseline"))
+    """Saves the current distribution as the latest baseline, which later applications find under this name."""
+    rows = encounters(spark, tables_dir)
+    return spark.read.parquet(keep(spark, "drift_baseline", lambda path: pipelines.baseline_save(rows, path)))
 
 
 def invalid_rows(spark, tables_dir):
@@ -317,6 +324,10 @@ def feature_build(spark, tables_dir):
     return pipelines.feature_build(encounters(spark, tables_dir), output_path(spark, "feature_build"))
 
 
+def feature_build_small(spark, tables_dir):
+    return pipelines.feature_build_small(encounters(spark, tables_dir), output_path(spark, "feature_build_small"))
+
+
 # Scoring requests.
 
 def requests(spark, tables_dir):

@@ -1,29 +1,33 @@
-"""Model jobs: training, champion selection, calibration, round trips and batch scoring.
+"""Model jobs: training, champion selection, calibration, round trips, scoring and its follow-up.
 
-Models live in a store folder under the shared work folder:
+Models, encoders and the run log outlast the application. ``staylens.sources.store`` keeps
+every save in a folder of its own and finds the latest one under a name:
 
 * ``models/<hash>``: fitted scoring pipelines (encoder, preparation, trees), by fingerprint;
-* ``models/calibrated``: the calibrated champion that scoring loads;
-* ``run_log``: the append-only champion records, seeded from the given run table.
-
-A model trained for a given table folder and settings is kept under
-``models/trained/<key>`` so that later jobs over the same tables reuse it.
+* ``serving``: the calibrated champion that scoring loads;
+* ``derived/<key>``: features and models derived from one version of the encounter table,
+  so that later jobs over the same files reuse them.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import calibration, metrics, registry, scoring, training
+from staylens.functions import uniform_hash
+from staylens.operators import calibration, metrics, registry, scoring, service, training
 from staylens.operators.calibration import CalibratedTrees
+from staylens.operators.common import alive
+from staylens.operators.features import REDUCED_FEATURES
 from staylens.plans import pipelines
-from staylens.session import output_path
+from staylens.session import output_path, state_path
+from staylens.sources.store import keep, kept, read_or_none
 from staylens.sources.tables import save_model, table, write_table
 
 CHAMPION_NAME = "readmission_trees"
@@ -32,80 +36,136 @@ CHAMPION_NAME = "readmission_trees"
 JOB_SETTINGS = training.TreeSettings(max_iter=20, max_depth=5, step_size=0.3)
 
 
-def _store(spark: SparkSession, *parts: str) -> str:
-    return output_path(spark, "models", *parts)
+def derived_name(spark: SparkSession, tables_dir: str, *parts) -> str:
+    """A name for what is derived from the encounter table as it is now: new or changed files give another one."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{tables_dir.rstrip('/')}/encounters.parquet")
+    version = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")).agg(F.sum("h")).first()[0]
+    return "derived/" + hashlib.md5("|".join(map(str, (version, *parts))).encode("utf-8")).hexdigest()
 
 
-def input_key(tables_dir: str, settings: training.TreeSettings, kind: str) -> str:
-    """A folder name for outputs derived from one table folder, settings and purpose."""
-    text = f"{os.path.abspath(tables_dir)}|{sorted(asdict(settings).items())}|{kind}"
-    return hashlib.md5(text.encode("utf-8")).hexdigest()
+def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows of the tables with their patient and holdout side, stored once per version of the table."""
+    name = derived_name(spark, tables_dir, "split")
 
+    def save(path: str) -> None:
+        rows = pipelines.feature_table(table(spark, tables_dir, "encounters"), carry=("patient_nbr",))
+        write_table(training.holdout_split(rows), path)
 
-def _stored(spark: SparkSession, path: str) -> bool:
-    """True when a finished output is stored at ``path`` (its marker table exists)."""
-    return pipelines.read_or_none(spark, f"{path}/_ready") is not None
+    return spark.read.parquet(kept(spark, name) or keep(spark, name, save))
 
 
-def _mark_stored(spark: SparkSession, path: str) -> None:
-    write_table(spark.createDataFrame([(path,)], "path string"), f"{path}/_ready")
+def category_encoder(spark: SparkSession, tables_dir: str) -> StringIndexerModel:
+    """The category codes of these tables, learned once from all feature rows; training and scoring use them."""
+    name = derived_name(spark, tables_dir, "encoder")
 
+    def save(path: str) -> None:
+        columns = ("discharge_disposition_id", *training.CATEGORY_COLUMNS)
+        values = alive(table(spark, tables_dir, "encounters").select(*columns)).select(*training.CATEGORY_COLUMNS)
+        save_model(training.fit_encoder(values), path)
 
-def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature rows of the tables with their holdout side, stored once per table folder."""
-    path = output_path(spark, "features", input_key(tables_dir, JOB_SETTINGS, "split"))
-    stored = pipelines.read_or_none(spark, path)
-    if stored is not None:
-        return stored
-    rows = training.holdout_split(pipelines.feature_table(table(spark, tables_dir, "encounters")))
-    write_table(rows, path)
-    return spark.read.parquet(path)
+    return StringIndexerModel.load(kept(spark, name) or keep(spark, name, save))
 
 
 def trained_champion(spark: SparkSession, tables_dir: str, settings: training.TreeSettings = JOB_SETTINGS) -> PipelineModel:
     """The boosted trees trained on the training side of these tables, fitted once and kept."""
-    path = _store(spark, "trained", input_key(tables_dir, settings, "trees"))
-    if _stored(spark, path):
-        return PipelineModel.load(f"{path}/model")
-    train = split_features(spark, tables_dir).filter(F.col("split") == "train")
-    model = training.train_trees(train, settings)
-    save_model(model, f"{path}/model")
-    _mark_stored(spark, path)
-    return model
+    name = derived_name(spark, tables_dir, "trees", settings)
+
+    def save(path: str) -> None:
+        train = split_features(spark, tables_dir).filter(F.col("split") == "train")
+        save_model(training.train_trees(train, settings, category_encoder(spark, tables_dir)), path)
+
+    return PipelineModel.load(kept(spark, name) or keep(spark, name, save))
 
 
 def trained_calibrated(spark: SparkSession, tables_dir: str, settings: training.TreeSettings = JOB_SETTINGS) -> CalibratedTrees:
     """Five-fold isotonic calibration of the trees on the training side, fitted once and kept."""
-    path = _store(spark, "trained", input_key(tables_dir, settings, "calibrated"))
-    if pipelines.read_or_none(spark, f"{path}/members") is not None:
-        return CalibratedTrees.load(spark, path)
-    train = split_features(spark, tables_dir).filter(F.col("split") == "train")
-    model = calibration.fit_calibrated_trees(train, settings)
-    model.save(path)
-    return model
+    name = derived_name(spark, tables_dir, "calibrated", settings)
+
+    def save(path: str) -> None:
+        train = split_features(spark, tables_dir).filter(F.col("split") == "train")
+        calibration.fit_calibrated_trees(train, settings, category_encoder(spark, tables_dir)).save(path)
+
+    return CalibratedTrees.load(spark, kept(spark, name) or keep(spark, name, save))
 
 
 def run_log(spark: SparkSession, tables_dir: str) -> str:
-    """The run log of these tables, seeded from their run table the first time."""
-    path = output_path(spark, "run_log", input_key(tables_dir, JOB_SETTINGS, "runs"))
-    if pipelines.read_or_none(spark, path) is None:
-        write_table(table(spark, tables_dir, "model_runs").dropDuplicates(["run_id"]), path)
+    """The lasting run log, seeded from the given run table the first time."""
+    path = state_path(spark, "run_log", hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest())
+    if read_or_none(spark, path) is None:
+        table(spark, tables_dir, "model_runs").dropDuplicates(["run_id"]).write.mode("append").parquet(path)
     return path
 
 
+def _settings_text(settings: training.TreeSettings) -> str:
+    return json.dumps(asdict(settings))
+
+
+def _settings_from(text: str) -> training.TreeSettings:
+    values = json.loads(text)
+    return training.TreeSettings(**{**values, "features": tuple(values["features"])})
+
+
+def champion_round(spark: SparkSession, rows: DataFrame, settings: training.TreeSettings, encoder, log: str) -> dict:
+    """Trains a challenger, keeps the more precise model as champion and calibrates the one it kept.
+
+    ``rows`` are feature rows with their ``split``; ``log`` is the run log that names the
+    champion. A champion is loaded and calibrated with its own features and settings, as its
+    record states them. A champion whose model was never saved here cannot serve: the
+    challenger is then calibrated in its place, and ``served`` tells which model it is.
+    """
+    train = rows.filter(F.col("split") == "train")
+    test = rows.filter(F.col("split") == "test").withColumn("y", F.col("readmitted_dummy"))
+    model = training.train_trees(train, settings, encoder)
+    own_hash = training.model_fingerprint(model)
+    counts = metrics.confusion_counts(training.positive_probability(model.transform(test)), "y", "probability")
+    challenger = registry.challenger_metrics(counts, CHAMPION_NAME, own_hash, _settings_text(settings))
+    runs = read_or_none(spark, log)
+    if runs is None:
+        runs = spark.createDataFrame([], registry.RUN_SCHEMA)
+    current = registry.champion_current(runs, with_record=True)
+    chosen = registry.champion_select(challenger, current)
+    decided = spark.createDataFrame(chosen.collect(), chosen.schema)
+    decision = decided.first()
+    if decision["promoted"] or kept(spark, f"models/{own_hash}") is None:
+        keep(spark, f"models/{own_hash}", lambda path: save_model(model, path))
+    registry.append_run(spark, log, registry.decision_record(decided))
+    record = {} if decision["promoted"] else json.loads(decision["champion_record"])
+    served = record.get("model_hash", own_hash)
+    saved = kept(spark, f"models/{served}") if record.get("settings") else None
+    if saved is None:
+        served, saved, record = own_hash, kept(spark, f"models/{own_hash}"), {"settings": _settings_text(settings)}
+    name = f"calibrated/{served}"
+
+    def calibrate(path: str) -> None:
+        calibration.fit_calibrated_trees(train, _settings_from(record["settings"]), encoder).save(path)
+
+    calibrated = CalibratedTrees.load(spark, kept(spark, name) or keep(spark, name, calibrate))
+    keep(spark, "serving", calibrated.save)
+    champion = PipelineModel.load(saved)
+    before = metrics.brier_score(training.positive_probability(champion.transform(test)), "y", "probability")
+    after = calibrated.transform(test, "s")
+    return {
+        "model_hash": own_hash,
+        "served": served,
+        "precision": decision["challenger_precision"],
+        "recall": decision["recall"],
+        "champion_precision": decision["champion_precision"],
+        "promoted": decision["promoted"],
+        "brier_score": before.first()["brier_score"],
+        "calibrated_rows": after,
+    }
+
+
 # Registered jobs.
 
 def encode_categories(spark, tables_dir):
-    """Category codes learned from all feature rows, saved beside the models."""
-    rows = pipelines.feature_table(table(spark, tables_dir, "encounters"))
-    encoder = training.fit_encoder(rows)
-    save_model(encoder, _store(spark, "encoder"))
-    return training.encoding_table(encoder, spark=spark)
+    """The saved category codes that training and scoring use."""
+    return training.encoding_table(category_encoder(spark, tables_dir), spark=spark)
 
 
 def holdout_split(spark, tables_dir):
-    rows = pipelines.feature_table(table(spark, tables_dir, "encounters"))
-    return training.holdout_split(rows).select("encounter_id", "split")
+    rows = alive(table(spark, tables_dir, "encounters").select("encounter_id", "discharge_disposition_id"))
+    return training.holdout_split(rows.select("encounter_id").distinct())
 
 
 def gbt_train(spark, tables_dir):
@@ -171,7 +231,7 @@ def calibration_run(spark, tables_dir):
     test = rows.filter(F.col("split") == "test").withColumn("y", F.col("readmitted_dummy"))
     raw = training.positive_probability(trained_champion(spark, tables_dir).transform(test))
     calibrated = trained_calibrated(spark, tables_dir)
-    calibrated.save(_store(spark, "calibrated"))
+    keep(spark, "serving", calibrated.save)
     after = calibrated.transform(test, "s")
     return _stage_metrics(raw.withColumn("s", F.col("probability")), "before", "s").unionByName(
         _stage_metrics(after, "after", "s")
@@ -182,6 +242,10 @@ def champion_current(spark, tables_dir):
     return registry.champion_current(table(spark, tables_dir, "model_runs"))
 
 
+def champion_history(spark, tables_dir):
+    return registry.champion_history(table(spark, tables_dir, "model_runs"))
+
+
 def _scorer_model() -> PipelineModel:
     """The hash scorer as a pipeline, so a promoted challenger has a model to store."""
     from pyspark.ml.feature import SQLTransformer
@@ -201,11 +265,11 @@ def champion_select(spark, tables_dir):
     challenger = registry.challenger_metrics(metrics.confusion_counts(scored), CHAMPION_NAME, model_hash)
     log = run_log(spark, tables_dir)
     runs = table(spark, tables_dir, "model_runs")
-    current = registry.champion_current(runs).filter(F.col("model_name") == CHAMPION_NAME)
+    current = registry.champion_current(runs, with_record=True).filter(F.col("model_name") == CHAMPION_NAME)
     decision = registry.champion_select(challenger, current)
     decided = spark.createDataFrame(decision.collect(), decision.schema)
     if decided.first()["promoted"]:
-        save_model(model, _store(spark, model_hash))
+        keep(spark, f"models/{model_hash}", lambda path: save_model(model, path))
     registry.append_run(spark, log, registry.decision_record(decided))
     return decided.select("model_name", "champion_precision", "challenger_precision", "promoted")
 
@@ -219,8 +283,8 @@ def model_roundtrip(spark, tables_dir):
     rows = split_features(spark, tables_dir).filter(F.col("split") == "test")
     champion = trained_champion(spark, tables_dir)
     calibrated = trained_calibrated(spark, tables_dir)
-    champion_path = _store(spark, "roundtrip", "champion")
-    calibrated_path = _store(spark, "roundtrip", "calibrated")
+    champion_path = output_path(spark, "roundtrip", "champion")
+    calibrated_path = output_path(spark, "roundtrip", "calibrated")
     save_model(champion, champion_path)
     calibrated.save(calibrated_path)
     loaded_champion = PipelineModel.load(champion_path)
@@ -241,27 +305,101 @@ def model_roundtrip(spark, tables_dir):
 
 def scoring_model(spark: SparkSession, tables_dir: str) -> CalibratedTrees:
     """The saved calibrated champion; calibrated from these tables first when none is saved."""
-    path = _store(spark, "calibrated")
-    if pipelines.read_or_none(spark, f"{path}/members") is None:
-        trained_calibrated(spark, tables_dir).save(path)
-    return CalibratedTrees.load(spark, path)
+    path = kept(spark, "serving")
+    return CalibratedTrees.load(spark, path or keep(spark, "serving", trained_calibrated(spark, tables_dir).save))
 
 
-def batch_score(spark, tables_dir):
-    """Scores accepted requests with the saved calibrated model; rejects go to their table."""
+def scored_requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted requests, their scores), both stored; rejects go to their table."""
     model = scoring_model(spark, tables_dir)
     accepted, _ = pipelines.prepare_requests(
         table(spark, tables_dir, "score_requests"),
         output_path(spark, "requests", "accepted"),
         output_path(spark, "quarantine", "requests"),
     )
-    scores = scoring.score_requests(accepted, model)
-    path = output_path(spark, "scores", "batch")
-    write_table(scores, path)
-    return spark.read.parquet(path)
+    path = write_table(scoring.score_requests(accepted, model), output_path(spark, "scores", "batch"))
+    return accepted, spark.read.parquet(path)
+
 
+def batch_score(spark, tables_dir):
+    """Scores accepted requests with the saved calibrated model."""
+    return scored_requests(spark, tables_dir)[1]
 
-def training_run(spark, tables_dir):
+
+def late_requests(spark, tables_dir):
+    """Requests that arrived long after they were sent, per hour of arrival, with their scores."""
+    _, scores = scored_requests(spark, tables_dir)
+    return service.late_requests(table(spark, tables_dir, "score_requests"), scores)
+
+
+def served_calibration(spark, tables_dir):
+    """Scores against the outcomes reported later, per day; also stores the comparison per tenth of probability."""
+    accepted, scores = scored_requests(spark, tables_dir)
+    answered = service.known_outcomes(accepted, scores, table(spark, tables_dir, "request_outcomes"))
+    write_table(metrics.reliability_curve(answered.filter(F.col("y").isNotNull())), output_path(spark, "reports", "served_calibration"))
+    return service.served_calibration(answered)
+
+
+def request_skew(spark, tables_dir):
+    """How far accepted requests differ from the rows that the model was trained on."""
+    accepted, _ = pipelines.prepare_requests(
+        table(spark, tables_dir, "score_requests"),
+        output_path(spark, "requests", "accepted"),
+        output_path(spark, "quarantine", "requests"),
+    )
+    wanted = ("encounter_id", *service.MONITORED_COLUMNS, *service.CODE_COLUMNS)
+    return service.request_skew(alive(table(spark, tables_dir, "encounters").select(*wanted).distinct()), accepted)
+
+
+def champion_handover(spark, tables_dir, settings: training.TreeSettings = JOB_SETTINGS):
+    """Two training runs on a fresh run log, small model then full model: which one serves, and how well?"""
+    rows, encoder = split_features(spark, tables_dir), category_encoder(spark, tables_dir)
+    log = output_path(spark, "run_log")
+    out, run_of = [], {}
+    for run_no, features in enumerate((REDUCED_FEATURES, training.VECTOR_COLUMNS), start=1):
+        chosen = training.TreeSettings(**{**asdict(settings), "features": tuple(features)})
+        got = champion_round(spark, rows, chosen, encoder, log)
+        run_of.setdefault(got["model_hash"], run_no)
+        calibrated = metrics.brier_score(got["calibrated_rows"], "y", "s").first()["brier_score"]
+        out.append(
+            (run_no, len(features), got["precision"], got["recall"], got["champion_precision"], got["promoted"],
+             run_of[got["served"]], got["brier_score"], calibrated)
+        )
+    return spark.createDataFrame(
+        out,
+        "run_no int, feature_count int, precision double, recall double, champion_precision double, promoted boolean, "
+        "champion_run int, brier_score double, brier_calibrated double",
+    )
+
+
+def leakage_check(spark, tables_dir, settings: training.TreeSettings = JOB_SETTINGS):
+    """The same trees judged on a split by row and on a split by patient.
+
+    Patients with stays on both sides of a split flatter the model. ``leaked_rows`` counts the
+    test rows whose patient also occurs in training.
+    """
+    rows, encoder = split_features(spark, tables_dir), category_encoder(spark, tables_dir)
+    # A row without a patient number is a patient of its own.
+    patient = F.coalesce(F.concat(F.lit("p"), "patient_nbr"), F.concat(F.lit("e"), "encounter_id"))
+    side = F.when(uniform_hash(patient, "patients") < F.lit(0.33), F.lit("test")).otherwise(F.lit("train"))
+    out = []
+    for split_by, split in (("row", rows), ("patient", rows.withColumn("split", side))):
+        test = split.filter(F.col("split") == "test").withColumn("y", F.col("readmitted_dummy"))
+        model = training.train_trees(split.filter(F.col("split") == "train"), settings, encoder)
+        scored = training.positive_probability(model.transform(test))
+        judged = metrics.precision_recall(scored, "y", "probability").first()
+        brier = metrics.brier_score(scored, "y", "probability").first()
+        per_patient = split.filter(F.col("patient_nbr").isNotNull()).groupBy("patient_nbr").agg(
+            F.count_if(F.col("split") == "test").alias("_test"), F.count_if(F.col("split") == "train").alias("_train")
+        )
+        leaked = per_patient.filter(F.col("_train") > 0).agg(F.coalesce(F.sum("_test"), F.lit(0))).first()[0]
+        out.append((split_by, brier["n"], leaked, judged["precision"], judged["recall"], brier["brier_score"]))
+    return spark.createDataFrame(
+        out, "split_by string, test_rows bigint, leaked_rows bigint, precision double, recall double, brier_score double"
+    )
+
+
+def training_run(spark, tables_dir, settings: training.TreeSettings = JOB_SETTINGS):
     """Validate, gate on drift, build features, train, select the champion, calibrate and save.
 
     Returns one row per step with what it produced.
@@ -271,33 +409,18 @@ def training_run(spark, tables_dir):
         encounters, table(spark, tables_dir, "drift_baseline"), output_path(spark, "reports", "value_checks")
     )
     features = pipelines.feature_build(encounters, output_path(spark, "feature_build"))
-    rows = training.holdout_split(features)
-    train = rows.filter(F.col("split") == "train")
-    test = rows.filter(F.col("split") == "test").withColumn("y", F.col("readmitted_dummy"))
-    model = training.train_trees(train, JOB_SETTINGS)
-    model_hash = training.model_fingerprint(model)
-    scored_test = training.positive_probability(model.transform(test))
-    challenger = registry.challenger_metrics(metrics.confusion_counts(scored_test, "y", "probability"), CHAMPION_NAME, model_hash)
-    log = run_log(spark, tables_dir)
-    current = registry.champion_current(spark.read.parquet(log)).filter(F.col("model_name") == CHAMPION_NAME)
-    chosen = registry.champion_select(challenger, current)
-    decision = spark.createDataFrame(chosen.collect(), chosen.schema)
-    promoted = decision.first()["promoted"]
-    if promoted:
-        save_model(model, _store(spark, model_hash))
-    registry.append_run(spark, log, registry.decision_record(decision))
-    calibrated = calibration.fit_calibrated_trees(train, JOB_SETTINGS)
-    calibrated.save(_store(spark, "calibrated"))
-    after = calibrated.transform(test, "s")
-    report = _stage_metrics(after, "calibrated", "s").first()
+    got = champion_round(
+        spark, training.holdout_split(features), settings, category_encoder(spark, tables_dir), run_log(spark, tables_dir)
+    )
+    report = _stage_metrics(got["calibrated_rows"], "calibrated", "s").first()
     drifted = [r["column_name"] for r in gate.collect() if r["drifted"]]
     steps = [
         ("validation_gate", f"{gate.count()} monitored columns, drifted: {drifted or 'none'}"),
         ("feature_build", f"{features.count()} feature rows"),
-        ("gbt_train", f"model {model_hash}"),
-        ("champion_select", "challenger promoted" if promoted else "champion kept"),
-        ("calibration", f"brier {report['brier_score']:.6f}, calibration error {report['calibration_error']:.6f}, "
-                        f"precision {report['precision']:.6f}, recall {report['recall']:.6f}"),
+        ("gbt_train", f"model {got['model_hash']}"),
+        ("champion_select", "challenger promoted" if got["promoted"] else "champion kept"),
+        ("calibration", f"model {got['served']}, brier {report['brier_score']:.6f}, calibration error "
+                        f"{report['calibration_error']:.6f}, precision {report['precision']:.6f}, recall {report['recall']:.6f}"),
     ]
     return spark.createDataFrame(steps, "step string, outcome string")
 
@@ -309,6 +432,6 @@ def feature_attribution(spark, tables_dir):
     model = trained_champion(spark, tables_dir)
     rows = split_features(spark, tables_dir)
     attributed = explain.explain_pipeline(spark, model, rows, training.VECTOR_COLUMNS)
-    path = output_path(spark, "attributions", input_key(tables_dir, JOB_SETTINGS, "attributions"))
+    path = output_path(spark, "attributions")
     write_table(attributed, path)
     return explain.mean_abs_attribution(spark.read.parquet(path), training.VECTOR_COLUMNS)

@@ -8,16 +8,16 @@ not from a long lineage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from staylens.functions import MEDICINE_COLUMNS, binary_label, expired, medicine_count
 from staylens.operators import drift, validation
 from staylens.operators.codes import top_codes
-from staylens.operators.features import distinct_values
 from staylens.operators.common import distinct_encounters
+from staylens.operators.features import distinct_values, feature_select
 from staylens.operators.history import prior_count
 from staylens.sources.tables import write_choice_list, write_table
 
@@ -122,14 +122,14 @@ def _gate_counts(stays: DataFrame, medicines=MEDICINE_COLUMNS) -> dict:
     return row.asDict()
 
 
-def feature_table(encounters: DataFrame, group_row_limit: int | None = None) -> DataFrame:
+def feature_table(encounters: DataFrame, carry=()) -> DataFrame:
     """The model's feature rows, lazily: one per distinct alive encounter.
 
     The prior count is taken over all stays, both cohorts, before the cohort filter.
+    ``carry`` names further columns of the extract to keep beside the features.
     """
     stays = distinct_encounters(encounters)
-    extra = {} if group_row_limit is None else {"group_row_limit": group_row_limit}
-    priors = prior_count(encounters, **extra).select("encounter_id", "prior_readmissions")
+    priors = prior_count(encounters).select("encounter_id", "prior_readmissions")
     alive_rows = stays.filter(~expired("discharge_disposition_id"))
     with_prior = alive_rows.join(priors, "encounter_id", "left")
     derived = {
@@ -138,15 +138,16 @@ def feature_table(encounters: DataFrame, group_row_limit: int | None = None) ->
     }
     columns = [derived.get(c, F.col(c)).alias(c) for c in MODEL_FEATURES]
     return with_prior.select(
-        "encounter_id", *columns, binary_label("readmitted").alias("readmitted_dummy")
+        "encounter_id", *carry, *columns, binary_label("readmitted").alias("readmitted_dummy")
     )
 
 
-def feature_build(encounters: DataFrame, out_dir: str, group_row_limit: int | None = None) -> DataFrame:
+def feature_build(encounters: DataFrame, out_dir: str, features: Callable[[DataFrame], DataFrame] = feature_table) -> DataFrame:
     """Writes the lookup lists, checks the two gates, then writes and returns the feature table.
 
     The job stops, writing no feature table, when a patient who died is labelled
     readmitted or an alive row holds a medicine status other than No, Down, Up or Steady.
+    ``features`` makes the table from the extract.
     """
     lookup_export(encounters, os.path.join(out_dir, "lookups"))
     # Copies of a stay cannot change whether any row breaks a gate, so the gates
@@ -161,16 +162,13 @@ def feature_build(encounters: DataFrame, out_dir: str, group_row_limit: int | No
             f"{counts['unknown_status_rows']} rows of alive patients hold an unknown medicine status"
         )
     path = os.path.join(out_dir, "features")
-    write_table(feature_table(encounters, group_row_limit), path)
+    write_table(features(encounters), path)
     return encounters.sparkSession.read.parquet(path)
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing is stored there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def feature_build_small(encounters: DataFrame, out_dir: str) -> DataFrame:
+    """The seven-feature table of the smaller model, with the same lists and checks as ``feature_build``."""
+    return feature_build(encounters, out_dir, feature_select)
 
 
 _MEDICINE_COUNT_SQL = " + ".join(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -32,13 +33,13 @@ def work_dir(spark: SparkSession) -> str:
     is an error, since a machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    # Set by hand for this session: Spark has added a folder of this application's own.
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="staylens-work-")
@@ -47,12 +48,17 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path for a named job output in this application's folder under the shared work folder.
+    """A new path for a named job output under the shared work folder.
 
-    Each application writes under its own folder, so one run never replaces
-    what another run wrote.
+    Every call gets a folder of its own, so no later call or application replaces a
+    result that is still being read.
     """
-    return os.path.join(work_dir(spark), "staylens", spark.sparkContext.applicationId, *parts)
+    return os.path.join(work_dir(spark), "staylens", "results", *parts, uuid.uuid4().hex)
+
+
+def state_path(spark: SparkSession, *parts: str) -> str:
+    """The lasting path of state that later applications find again: run log, saves, stream progress."""
+    return os.path.join(work_dir(spark), "staylens", "state", *parts)
 
 
 _SHIPPED: set[str] = set()

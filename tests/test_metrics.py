@@ -182,7 +182,7 @@ def test_champion_is_kept_on_ties_and_promoted_beyond_the_margin(spark):
     def decide(tp, fp):
         counts = spark.createDataFrame([(0, fp, 0, tp)], "tn bigint, fp bigint, fn bigint, tp bigint")
         challenger = registry.challenger_metrics(counts, "m", "new")
-        return registry.champion_select(challenger, registry.champion_current(runs)).first()
+        return registry.champion_select(challenger, registry.champion_current(runs, with_record=True)).first()
 
     assert not decide(75, 25).promoted
     assert not decide(75005, 24995).promoted

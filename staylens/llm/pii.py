@@ -81,9 +81,11 @@ def _same_format(entity: Column, digest: Column) -> Column:
 
 
 def _name(entity: Column, digest: Column, gender: str) -> Column:
+    """Three syllables make a surname, and one more at each attempt, so the names never run out."""
+
     def built(script: str) -> Column:
-        syllables = F.lit(SYLLABLES[script])
-        surname = F.concat(*[F.element_at(syllables, _draw(digest, at, 16) + 1) for at in (1, 2, 3)])
+        syllables, places = F.lit(SYLLABLES[script]), F.sequence(F.lit(1), F.col("attempt") + 3)
+        surname = F.array_join(F.transform(places, lambda at: F.element_at(syllables, _draw(digest, at, 16) + 1)), "")
         given = F.element_at(F.lit(NAMES[gender, script]), _draw(digest, 0, 8) + 1)
         return F.when(F.instr(entity, " ") > 0, F.concat(given, F.lit(" "), F.initcap(surname))).otherwise(F.initcap(surname))
 
@@ -96,7 +98,9 @@ def _stand_in(key: str) -> Column:
     digest = F.sha2(F.concat_ws("\n", F.lit(key), "kind", F.lower(entity), F.col("attempt").cast("string")), 512)
     ip = F.concat_ws(".", *[(_draw(digest, at, 254) + 1).cast("string") for at in range(4)])
     top = F.substring_index(entity, ".", -1)
-    email = F.concat(_same_format(F.substring(entity, F.lit(1), F.length(entity) - F.length(top)), digest), top)
+    # One more letter at each attempt, as short addresses could run out too.
+    longer = F.translate(F.substring(digest, F.lit(1), F.col("attempt")), "0123456789", "ghijklmnop")
+    email = F.concat(longer, _same_format(F.substring(entity, F.lit(1), F.length(entity) - F.length(top)), digest), top)
     phone_code = F.regexp_extract(entity, r"^(\+\d{1,3}[ .-])?", 1)
     phone = F.concat(phone_code, _same_format(F.substring(entity, F.length(phone_code) + 1, F.length(entity)), digest))
     access_key = F.concat(F.substring(entity, 1, 4), _same_format(F.substring(entity, F.lit(5), F.length(entity)), digest))

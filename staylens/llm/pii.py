@@ -3,7 +3,9 @@
 The same entity gets the same stand-in everywhere, so texts stay coherent; different
 entities get different ones. Stand-ins keep the format: digits stay digits, letters keep
 their case and script, and a person's form of address decides the gender of the given
-name. Without the key they can't be linked back.
+name. Given names and surnames have stand-ins of their own, and a name that follows a form
+of address is replaced everywhere in the document, also where it stands alone. Without the
+key they can't be linked back.
 """
 
 from __future__ import annotations
@@ -22,10 +24,13 @@ PATTERNS = {
     "card": r"\b(?:\d{4}[ -]?){3}\d{1,7}\b",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
     "woman": r"(?<=\b(?:Mrs\.?|Ms\.?|Frau|Mme|Sra\.?|г-жа) )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
-    "man": r"(?<=\b(?:Mr\.?|Herr|M\.|Sr\.?|г-н) )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
+    "man": r"(?<=\b(?:Mr\.?|Herr|(?<!\.)M\.|Sr\.?|г-н) )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
+#: Any capitalised word that is not the beginning of an address, as it may be a name.
+WORD = r"(?<![\p{L}\p{N}_])\p{Lu}\p{Ll}++(?![\p{L}\p{N}_]|[A-Za-z0-9._%+-]*+@)"
+
 #: Given names by gender and script, and syllables from which surnames are made.
 NAMES = {
     ("woman", "latin"): ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"],
@@ -80,20 +85,28 @@ def _same_format(entity: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(entity, ""), redrawn), "")
 
 
-def _name(entity: Column, digest: Column, gender: str) -> Column:
-    """Three syllables make a surname, and one more at each attempt, so the names never run out."""
+def _name(entity: Column, digest: Column) -> Column:
+    """A given name or three syllables, and one more syllable at each attempt, so names never run out."""
 
     def built(script: str) -> Column:
-        syllables, places = F.lit(SYLLABLES[script]), F.sequence(F.lit(1), F.col("attempt") + 3)
-        surname = F.array_join(F.transform(places, lambda at: F.element_at(syllables, _draw(digest, at, 16) + 1)), "")
-        given = F.element_at(F.lit(NAMES[gender, script]), _draw(digest, 0, 8) + 1)
-        return F.when(F.instr(entity, " ") > 0, F.concat(given, F.lit(" "), F.initcap(surname))).otherwise(F.initcap(surname))
+        syllables = F.lit(SYLLABLES[script])
+
+        def joined(least: int) -> Column:
+            drawn = F.transform(F.sequence(F.lit(0), F.col("attempt") + least), lambda at: F.element_at(syllables, _draw(digest, at, 16) + 1))
+            return F.array_join(F.slice(drawn, F.lit(2), F.col("attempt") + least), "")
+
+        given = F.when(F.col("kind") == "woman", F.lit(NAMES["woman", script])).when(F.col("kind") == "man", F.lit(NAMES["man", script]))
+        given = F.element_at(given, _draw(digest, 0, 8) + 1)
+        return F.coalesce(F.concat(given, joined(0)), F.initcap(joined(3)))
 
     return F.when(entity.rlike(r"\p{IsCyrillic}"), built("cyrillic")).otherwise(built("latin"))
 
 
 def _stand_in(key: str) -> Column:
-    """The stand-in of ``entity`` (of ``kind``) at the given ``attempt``."""
+    """The stand-in of ``entity`` (of ``kind``) at the given ``attempt``.
+
+    The kinds ``woman`` and ``man`` are given names.
+    """
     entity = F.col("entity")
     digest = F.sha2(F.concat_ws("\n", F.lit(key), "kind", F.lower(entity), F.col("attempt").cast("string")), 512)
     ip = F.concat_ws(".", *[(_draw(digest, at, 254) + 1).cast("string") for at in range(4)])
@@ -109,8 +122,7 @@ def _stand_in(key: str) -> Column:
         .when(F.col("kind") == "email", email)
         .when(F.col("kind") == "phone", phone)
         .when(F.col("kind") == "access_key", access_key)
-        .when(F.col("kind") == "woman", _name(entity, digest, "woman"))
-        .when(F.col("kind") == "man", _name(entity, digest, "man"))
+        .when(F.col("kind").isin("woman", "man", "surname"), _name(entity, digest))
         .otherwise(_same_format(entity, digest))
     )
 
@@ -140,26 +152,40 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     Null texts stay null with no entities. Texts without entities are passed through
     and never shuffled.
     """
-    kept = [c for c in docs.columns if c.lower() not in {"n_entities", "_row", "_found", "_names"}]
+    kept = [c for c in docs.columns if c.lower() not in {"n_entities", "_row", "_found", "_names", "_women"}]
     docs = docs.select(*[F.col(f"`{c}`") for c in kept])
     has_any = F.coalesce(_hint() & F.col("text").rlike(ANY), F.lit(False))
-    women, men = (F.regexp_extract_all("text", F.lit(f"({PATTERNS[k]})"), 1) for k in ("woman", "man"))
-    found = docs.filter(has_any).withColumn("_row", F.struct("doc_id", F.xxhash64("text")))
-    found = found.withColumn("_found", F.regexp_extract_all("text", F.lit(f"({ANY})"), 1))
-    each = found.select("_row", women.alias("women"), men.alias("men"), F.explode_outer(F.array_distinct("_found")).alias("entity"))
-    kind = F.coalesce(_kind(F.col("entity")), F.when(F.array_contains("women", F.col("entity")), "woman").otherwise("man"))
-    each = stored(each.select("_row", "entity", kind.alias("kind")))
+    women = F.regexp_extract_all("text", F.lit(f"({PATTERNS['woman']})"), 1)
+    found = docs.filter(has_any).withColumn("_row", F.struct("doc_id", F.xxhash64("text"))).withColumn("_women", women)
+    entities = F.array_distinct(F.regexp_extract_all("text", F.lit(f"({ANY})"), 1))
+    each = found.select("_row", "_women", F.explode_outer(entities).alias("entity"))
+    gender = F.when(F.array_contains("_women", F.col("entity")), "woman").otherwise("man")
+    words = F.split("entity", " ")
+    parts = F.when(_kind(F.col("entity")).isNotNull(), F.array(F.struct("entity", _kind(F.col("entity")).alias("kind"))))
+    surname = F.struct(F.element_at(words, -1).alias("entity"), F.lit("surname").alias("kind"))
+    given = F.struct(F.element_at(words, 1).alias("entity"), gender.alias("kind"))
+    parts = parts.when(F.size(words) > 1, F.array(given, surname)).otherwise(F.array(surname))
+    each = stored(each.select("_row", F.explode_outer(parts).alias("part")).select("_row", "part.*"))
+    # Given names are listed with their gender, as one document may have a woman and a man of that name.
+    listed = F.when(F.col("kind").isin("woman", "man"), F.concat_ws(" ", "kind", "entity")).otherwise(F.col("entity"))
     names = (
         each.join(stand_ins(each, key), ["entity", "kind"])
         .groupBy("_row")
-        .agg(F.map_from_entries(F.collect_set(F.struct("entity", "stand_in"))).alias("_names"))
-    )
-    between = F.split("text", ANY, -1)
-    pieces = F.zip_with(
-        between, "_found", lambda text, entity: F.concat(text, F.coalesce(F.element_at("_names", entity), F.lit("")))
+        .agg(F.map_from_entries(F.collect_set(F.struct(listed.alias("entity"), "stand_in"))).alias("_names"))
     )
-    replaced = found.join(names, "_row").select(
+
+    def stand_in(entity: Column) -> Column:
+        """That of a whole entity, of a full name or of a name that stands alone; null for other words."""
+        name, first, last = F.col("_names"), F.substring_index(entity, " ", 1), F.substring_index(entity, " ", -1)
+        woman, man = (F.element_at(name, F.concat(F.lit(f"{gender} "), first)) for gender in ("woman", "man"))
+        given = F.when(F.array_contains("_women", entity), woman).otherwise(F.coalesce(man, woman))
+        full = F.when(F.instr(entity, " ") > 0, F.concat(given, F.lit(" "), F.element_at(name, last)))
+        return F.coalesce(F.element_at(name, entity), full, given)
+
+    either = f"{ANY}|{WORD}"
+    pieces = F.zip_with(F.split("text", either, -1), "_found", lambda text, entity: F.concat(text, F.coalesce(stand_in(entity), entity, F.lit(""))))
+    replaced = found.join(names, "_row").withColumn("_found", F.regexp_extract_all("text", F.lit(f"({either})"), 1)).select(
         *[F.array_join(pieces, "").alias(c) if c == "text" else F.col(f"`{c}`") for c in kept],
-        F.size("_found").cast("bigint").alias("n_entities"),
+        F.size(F.filter("_found", lambda entity: stand_in(entity).isNotNull())).cast("bigint").alias("n_entities"),
     )
     return docs.filter(~has_any).withColumn("n_entities", F.lit(0).cast("bigint")).union(replaced)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from staylens.llm.common import stored
 
+#: A plus sign, a country code and 7 to 14 digits in groups of any size, the first perhaps in brackets.
+INTERNATIONAL = r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?(?:\d[ ./-]?){5,12}\d|(?:\d[ ./-]?){6,13}\d)(?!\w)"
+
 #: What counts as an entity. The kind is the first pattern that matches the whole entity.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -22,7 +25,7 @@ PATTERNS = {
     "secret": r"\b(?=[0-9a-f]*[0-9])[0-9a-f]{16,}+\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"\b(?:\d{4}[ -]?){3}\d{1,7}\b",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
+    "phone": rf"(?<![\w+])(?:(?!\+1){INTERNATIONAL}|(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}}(?!\w)|{INTERNATIONAL})",
     "woman": r"(?<=\b(?:Mrs\.?|Ms\.?|Frau|Mme|Sra\.?|г-жа) )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
     "man": r"(?<=\b(?:Mr\.?|Herr|(?<!\.)M\.|Sr\.?|г-н) )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
 }

@@ -25,7 +25,10 @@ RANGE_BYTES = 1 << 20
 PAGES_PER_FILE = 2_000
 
 END = "\r\n\r\n"
-LENGTH = re.compile(rb"^content-length:\s*(\d+)\s*$", re.I | re.M)
+LENGTH = re.compile(rb"^content-length:\s*(\d{1,18})\s*$", re.I | re.M)
+
+#: Compressed bytes that are unpacked at a time.
+PIECE = 1 << 16
 
 
 def written(pages: DataFrame, folder: str) -> str:
@@ -50,6 +53,23 @@ def written(pages: DataFrame, folder: str) -> str:
     return folder
 
 
+def unpacked(content: memoryview) -> tuple[bytearray, bool]:
+    """The data of a gzip file as far as it can be read, and whether that is all of it."""
+    reader, data = zlib.decompressobj(31), bytearray()
+    for at in range(0, len(content), PIECE):
+        piece, before = content[at : at + PIECE], reader.copy()
+        try:
+            data += reader.decompress(piece)
+        except zlib.error:
+            # What the piece holds before the damage is read byte by byte.
+            try:
+                for i in range(len(piece)):
+                    data += before.decompress(piece[i : i + 1])
+            except zlib.error:
+                return data, False
+    return data, reader.eof or not len(content)
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """``file``, ``offset`` (in the uncompressed file), ``record_id`` and ``sha256`` of every record.
 
@@ -66,15 +86,19 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
         for batch in batches:
             for file, content in zip(batch["file"].to_pylist(), batch["content"], strict=True):
-                data = zlib.decompressobj(31).decompress(content.as_buffer())
+                data, whole = unpacked(memoryview(content.as_buffer()))
                 at, rows = 0, []
                 while at < len(data):
                     head = data.find(b"\r\n\r\n", at)
                     length = LENGTH.search(data, at, head) if head >= 0 else None
-                    end = head + 4 + int(length[1]) + len(END) if length else len(data)
-                    name = re.search(rb"^warc-record-id:\s*(\S*)", data[at:head], re.I | re.M) if length else None
+                    end = head + 4 + int(length[1]) + len(END) if length else None
+                    if end is None or end > len(data):
+                        break
+                    name = re.search(rb"^warc-record-id:\s*(\S*)", data[at:head], re.I | re.M)
                     rows.append((file, at, name and name[1].decode(errors="replace"), sha256(data[at:end]).hexdigest()))
                     at = end
+                if at < len(data) or not whole:
+                    rows.append((file, at, None, sha256(data[at:]).hexdigest()))
                 columns = zip(*rows, strict=True) if rows else [[]] * 4
                 types = (pa.int64(), pa.int64(), pa.string(), pa.string())
                 arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]

@@ -3,7 +3,8 @@
 The audit hashes every record and combines the hashes in file order into a tree:
 records, ranges of ``RANGE_BYTES`` in a file, files, archive. Replicas are compared from
 the root down, and only branches that differ are followed, so a sound replica costs one
-comparison and damage is located to the record.
+comparison and damage is located to the record. There, records are matched by their ids,
+so a record that is missing, added or longer doesn't affect those behind it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.common import stored
@@ -131,6 +132,8 @@ def _differing(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFram
 def audit(first: dict[str, DataFrame], second: dict[str, DataFrame]) -> DataFrame:
     """Records that are damaged in, or missing from, one of two replicas.
 
+    A record that has only moved, also to another file, is sound. Of equal records, the
+    last ones count as missing. Bytes without an id are matched by their place.
     Returns ``file``, ``offset``, ``record_id`` (as the first replica has it, else the
     second) and ``status``: ``differs``, ``only_first`` or ``only_second``.
     """
@@ -140,8 +143,15 @@ def audit(first: dict[str, DataFrame], second: dict[str, DataFrame]) -> DataFram
     files = _differing(first["files"], second["files"], ["file"]).select("file")
     ranges = [side["ranges"].join(files, "file", "left_semi") for side in (first, second)]
     ranges = _differing(*ranges, ["file", "range"]).select("file", "range")
-    left, right = (side.join(ranges, ["file", "range"], "left_semi") for side in ids)
-    right = right.select("file", "offset", F.col("record_id").alias("other_id"), F.col("sha256").alias("other"))
-    both = left.join(right, ["file", "offset"], "full").filter(~F.col("sha256").eqNullSafe(F.col("other")))
-    status = F.when(F.col("other").isNull(), "only_first").when(F.col("sha256").isNull(), "only_second").otherwise("differs")
-    return both.select("file", "offset", F.coalesce("record_id", "other_id").alias("record_id"), status.alias("status"))
+    left, right = (side.join(ranges, ["file", "range"], "left_semi").withColumn("side", F.lit(sign)) for side, sign in zip(ids, (1, -1), strict=True))
+    name = F.coalesce("record_id", F.concat_ws(" ", "file", "offset"))
+    both = left.union(right).withColumn("name", name)
+    surplus = both.groupBy("name", "sha256").agg(F.sum("side").alias("surplus")).filter("surplus != 0")
+    last = Window.partitionBy("name", "sha256", "side").orderBy(F.desc("file"), F.desc("offset"))
+    unmatched = both.join(surplus, ["name", "sha256"]).withColumn("n", F.row_number().over(last)).filter("n <= side * surplus")
+    occurrence = F.row_number().over(Window.partitionBy("name", "side").orderBy("file", "offset"))
+    place = F.struct("file", "offset", "record_id")
+    sides = [F.max(F.when(F.col("side") == sign, place)).alias(alias) for sign, alias in ((1, "one"), (-1, "other"))]
+    pairs = unmatched.withColumn("occurrence", occurrence).groupBy("name", "occurrence").agg(*sides)
+    status = F.when(F.col("other").isNull(), "only_first").when(F.col("one").isNull(), "only_second").otherwise("differs")
+    return pairs.select(F.coalesce("one", "other").alias("place"), status.alias("status")).select("place.*", "status")

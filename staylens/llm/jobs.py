@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, decontamination, line_dedup, pii, quality, simhash, substring_dedup, token_store
+from staylens.llm import (
+    bpe,
+    decontamination,
+    filter_audit,
+    infilling,
+    line_dedup,
+    nearest,
+    pii,
+    quality,
+    simhash,
+    substring_dedup,
+    token_store,
+)
 from staylens.llm.common import stored
 from staylens.llm.words import tokenizer_path
 
@@ -82,3 +94,29 @@ def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_documents(spark: SparkSession, tables_dir: str, key: str = "staylens") -> DataFrame:
     """Every document with stand-ins for personal data. Production runs pass a secret key."""
     return pii.pseudonymized(documents(spark, tables_dir), key).select("doc_id", "n_entities", "text")
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, and the text restored from it, as digests."""
+    examples = infilling.infilling_examples(documents(spark, tables_dir).select("doc_id", "text"))
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(infilling.original_text(), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove per language, in every order they could be applied in."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return filter_audit.interactions(filter_audit.outcomes(documents(spark, tables_dir), labels))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, found among all."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest.nearest(vectors, F.col("vec_id") % 20 == 0)

@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import permutations
+from itertools import chain, permutations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,11 @@ from pyspark.sql import types as T
 from staylens.llm.common import stored
 from staylens.session import ship_package
 
-SHARD_BYTES = 4_000_000
+#: Text of one shard. The larger the shards, the fewer times a word is listed anew.
+SHARD_BYTES = 8_000_000
+
+#: Dictionary rows that are sorted back to their shards at once.
+NUMBERED_ROWS = 2_000_000
 
 MIN_WORDS = 100
 MIN_DISTINCT_PERCENT = 80
@@ -36,23 +41,63 @@ FILTERS = "ABCDE"
 
 def compressed_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Row starts, columns and counts of the texts' document-term matrix, and the word of each column."""
-    # Blanks at either end leave empty pieces behind.
+    # Blanks at either end leave empty pieces behind. They are no entries, only a word without any.
     pieces = pc.ascii_split_whitespace(texts)
-    words, owner = pc.list_flatten(pieces), np.asarray(pc.list_parent_indices(pieces), np.int64)
-    filled = pc.greater(pc.binary_length(words), 0)
-    words, owner = words.filter(filled).dictionary_encode(), owner[np.asarray(filled)]
-    width = max(len(words.dictionary), 1)
-    entries, counts = np.unique(owner * width + np.asarray(words.indices, np.int64), return_counts=True)
-    starts = np.searchsorted(entries, np.arange(len(texts) + 1) * width)
-    return starts, entries % width, counts, words.dictionary
-
-
-def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """The batch in stretches of about ``SHARD_BYTES`` of text; a longer text has a stretch of its own."""
-    before = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[text]), 0), np.int64)) // SHARD_BYTES
-    begins = np.flatnonzero(np.diff(before, prepend=-1))
-    for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), batch.num_rows], strict=True):
-        yield batch.slice(begin, end - begin)
+    owner, pieces = np.asarray(pc.list_parent_indices(pieces)), pc.list_flatten(pieces)
+    filled = np.asarray(pc.greater(pc.binary_length(pieces), 0))
+    coded = pieces.dictionary_encode()
+    words = coded.dictionary
+    entries = owner[filled].astype(np.int64)
+    entries *= max(len(words), 1)
+    entries += np.asarray(coded.indices)[filled]
+    entries, counts = np.unique(entries, return_counts=True)
+    starts = np.searchsorted(entries, np.arange(len(texts) + 1) * max(len(words), 1))
+    return starts, entries % max(len(words), 1), counts, words
+
+
+def _shards(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Table]:
+    """All rows in stretches of about ``SHARD_BYTES`` of text; a longer text has a stretch of its own."""
+    waiting, size = [], 0
+    for batch in batches:
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch[text]), 0), np.int64)
+        before = (size + np.cumsum(sizes)) // SHARD_BYTES
+        borders = [*np.flatnonzero(np.diff(before, prepend=0)).tolist(), batch.num_rows]
+        for begin, end in zip([0, *borders], borders, strict=False):
+            if begin in borders and waiting:
+                yield pa.Table.from_batches(waiting).combine_chunks()
+                waiting = []
+            if end > begin:
+                waiting.append(batch.slice(begin, end - begin))
+        size = (size + int(sizes.sum())) % SHARD_BYTES
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers the words of a sorted partition; each shard gets back its columns and their numbers as arrays.
+
+    The partition's number comes first in a word's number, so all partitions together make one dictionary.
+    """
+    number, last = (TaskContext.get().partitionId() << 33) - 1, None
+    waiting, size = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None and batch.num_rows:
+            words = batch["word"]
+            fresh = np.ones(batch.num_rows, bool)
+            fresh[1:] = np.asarray(pc.not_equal(words[1:], words[:-1]))
+            fresh[0] = words[0].as_py() != last
+            ids = number + np.cumsum(fresh)
+            number, last = int(ids[-1]), words[-1].as_py()
+            waiting.append((np.asarray(batch["shard"]), np.asarray(batch["column"]), ids))
+            size += batch.num_rows
+        if waiting and (batch is None or size >= NUMBERED_ROWS):
+            shard, column, ids = (np.concatenate(side) for side in zip(*waiting, strict=True))
+            order = np.argsort(shard, kind="stable")
+            begins = np.flatnonzero(np.diff(shard[order], prepend=-1))
+            offsets = pa.array(np.append(begins, len(order)), pa.int32())
+            arrays = [pa.ListArray.from_arrays(offsets, pa.array(values[order])) for values in (column, ids)]
+            yield pa.RecordBatch.from_arrays([pa.array(shard[order][begins]), *arrays], ["shard", "columns", "word_ids"])
+            waiting, size = [], 0
 
 
 def term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -67,12 +112,12 @@ def term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = F.struct(*[F.col(f"`{field.name}`") for field in carried]).alias("rows")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, "text"):
-                starts, columns, counts, words = compressed_rows(pc.fill_null(part["text"], ""))
-                values = [part["rows"], pa.array(starts, pa.int32()), pa.array(columns, pa.int32()), pa.array(counts, pa.int32()), words]
-                names = ["rows", "row_starts", "columns", "counts", "words"]
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(v)], v) for v in values], names)
+        for shard in _shards(batches, "text"):
+            rows, texts = (shard[name].combine_chunks() for name in ("rows", "text"))
+            starts, columns, counts, words = compressed_rows(pc.fill_null(texts, ""))
+            values = [rows, pa.array(starts, pa.int32()), pa.array(columns, pa.int32()), pa.array(counts, pa.int32()), words]
+            names = ["rows", "row_starts", "columns", "counts", "words"]
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(v)], v) for v in values], names)
 
     numbers = T.ArrayType(T.IntegerType())
     schema = T.StructType().add("rows", T.ArrayType(carried))
@@ -80,22 +125,26 @@ def term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
     shards = stored(
         docs.select(rows, F.col(f"`{text}`").alias("text"))
         .mapInArrow(count, schema)
-        .withColumn("shard", F.monotonically_increasing_id())
+        .withColumn("shard", F.monotonically_increasing_id()),
+        compression="zstd",
     )
 
+    # One row per shard and word, so even the most frequent word is a small part of the whole.
     words = shards.select("shard", F.posexplode("words").alias("column", "word"))
-    dictionary = stored(words.select("word").distinct().withColumn("word_id", F.monotonically_increasing_id()))
-    # At most one row per shard and word, so even the most frequent word is a small part of the join.
-    numbered = words.join(dictionary, "word").groupBy("shard").agg(F.collect_list(F.struct("column", "word_id")).alias("numbering"))
-    encoded = shards.drop("words").join(numbered, "shard", "left")
+    numbered = words.repartition("word").sortWithinPartitions("word").mapInArrow(
+        _numbered, "shard bigint, columns array<int>, word_ids array<bigint>"
+    )
+    numbering = numbered.groupBy("shard").agg(F.collect_list(F.struct("columns", "word_ids")).alias("numbering"))
+    encoded = shards.drop("words").join(numbering, "shard", "left")
 
     def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 shard = batch.slice(at, 1)
                 columns, numbering = np.asarray(shard["columns"].flatten()), shard["numbering"].flatten()
-                ids = np.zeros(len(numbering), np.int64)
-                ids[np.asarray(numbering.field("column"))] = np.asarray(numbering.field("word_id"))
+                at, word_ids = (np.asarray(numbering.field(name).flatten()) for name in ("columns", "word_ids"))
+                ids = np.zeros(len(at), np.int64)
+                ids[at] = word_ids
                 word_ids = pa.ListArray.from_arrays([0, len(columns)], pa.array(ids[columns], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [shard["rows"], shard["row_starts"], word_ids, shard["counts"]], ["rows", "row_starts", "word_ids", "counts"]

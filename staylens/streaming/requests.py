@@ -1,9 +1,9 @@
 """Scoring requests as they arrive, with Structured Streaming.
 
 A request may arrive several times (retries, stored copies), at any distance; only its
-first copy counts. Every batch takes the earliest copy of each request and leaves out
-requests whose result an earlier batch has written, so nothing is lost or repeated
-however late it comes, and no state has to be kept or expired.
+first copy counts. Spark's state store remembers every request id with the time of the
+batch that brought it. There is no watermark, so nothing is lost or repeated however late
+it comes, and the cost of a batch depends on its own requests, not on the age of the stream.
 
 Results are appended as *attempts*. A batch counts once its attempt is noted in the
 table of commits; of a batch that was retried after a failure only one attempt counts.
@@ -26,6 +26,9 @@ REJECT_SCHEMA = "request_id bigint, received_at timestamp, reason string"
 SCORE_SCHEMA = "request_id bigint, prediction double, predicted_probability double"
 COMMIT_SCHEMA = "batch_id bigint, attempt string"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def request_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of requests from the Parquet files in ``source``, which may also be a glob."""
@@ -43,11 +46,9 @@ class ResultTable:
         for folder, columns in ((f"{path}/rows", f"{schema}, attempt string"), (f"{path}/commits", COMMIT_SCHEMA)):
             spark.createDataFrame([], columns).write.mode("append").parquet(folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all committed batches, or of those before the given one."""
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
         commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
-        if before is not None:
-            commits = commits.filter(F.col("batch_id") < before)
         counted = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).select("attempt")
         rows = self.spark.read.schema(f"{self.schema}, attempt string").parquet(f"{self.path}/rows")
         return rows.join(counted, "attempt", "left_semi").drop("attempt")
@@ -59,17 +60,35 @@ class ResultTable:
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
 
-def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def first_arrivals(requests: DataFrame) -> DataFrame:
+    """(request_id, received_at, body) of every request, in the batch that brings it first.
 
+    Of several copies in that batch the earliest received one counts. All rows of a batch
+    carry the batch's time, which a repeated batch keeps. An id whose first and latest
+    time are equal has therefore arrived in this batch only.
+    """
+    timed = requests.withColumn("batch_time", F.current_timestamp())
+    seen = timed.groupBy("request_id").agg(
+        F.min("batch_time").alias("first_time"),
+        F.max("batch_time").alias("latest_time"),
+        F.min("received_at").alias("received_at"),
+        F.min_by("body", "received_at").alias("body"),
+    )
+    return seen.filter("first_time = latest_time").select("request_id", "received_at", "body")
 
-def _first_copies(batch: DataFrame, written: list[DataFrame]) -> DataFrame:
-    """The earliest copy of each request that has no result yet."""
-    first = scoring.first_copies(batch)
-    for results in written:
-        first = first.join(results.select("request_id"), "request_id", "left_anti")
-    return first
+
+def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hands each batch's new requests to ``handle``, until all that has arrived is done."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    # Keeps the state on the executors' disks, where it may outgrow their memory.
+    conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        writer = first_arrivals(stream).writeStream.outputMode("update").foreachBatch(handle)
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
+    query.awaitTermination()
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
@@ -83,8 +102,7 @@ def quarantine_stream(
     rejects = ResultTable(spark, out, REJECT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = _first_copies(batch, [rejects.read(before=batch_id)])
-        rejects.append(_rejected(scoring.parse_requests(first)), batch_id)
+        rejects.append(_rejected(scoring.parse_requests(batch)), batch_id)
 
     _run(request_stream(spark, source, files_per_batch), checkpoint, handle)
     return rejects.read()
@@ -101,8 +119,7 @@ def score_stream(
     scores, rejects = ResultTable(spark, scores_out, SCORE_SCHEMA), ResultTable(spark, rejects_out, REJECT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = _first_copies(batch, [scores.read(before=batch_id), rejects.read(before=batch_id)])
-        parsed = scoring.parse_requests(first).persist()
+        parsed = scoring.parse_requests(batch).persist()
         accepted = parsed.filter(F.col("reason").isNull()).select("request_id", "received_at", *scoring.REQUEST_FIELDS)
         scores.append(scoring.score_requests(accepted, model), batch_id)
         rejects.append(_rejected(parsed), batch_id)

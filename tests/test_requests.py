@@ -166,6 +166,24 @@ def test_late_and_retried_requests_count_once(spark):
     assert sorted((r.request_id, r.received_at) for r in got.collect()) == [(1, at), (2, at), (3, at - timedelta(days=1)), (4, at)]
 
 
+def test_a_batch_reads_no_earlier_results(spark, monkeypatch):
+    # Made-up requests without a usable body, one file per batch.
+    at = datetime(2026, 3, 2, 12)
+    folder = tempfile.mkdtemp(prefix="staylens-state-test-")
+    source, out = os.path.join(folder, "requests.parquet"), os.path.join(folder, "out")
+    for i in range(3):
+        rows = [(i, at + timedelta(hours=i), at, "{"), (0, at, at + timedelta(hours=i), "{")]
+        _requests(spark, rows).coalesce(1).write.mode("append").parquet(source)
+    reads = []
+    read = request_streams.ResultTable.read
+    monkeypatch.setattr(request_streams.ResultTable, "read", lambda self: reads.append(1) or read(self))
+    got = request_streams.quarantine_stream(spark, f"{source}*", out, os.path.join(folder, "ck"), files_per_batch=1)
+    assert sorted((r.request_id, r.received_at) for r in got.collect()) == [(0, at), (1, at), (2, at)]
+    assert len(reads) == 1
+    state = [name for _, _, names in os.walk(os.path.join(folder, "ck", "state")) for name in names]
+    assert any(name.endswith(".zip") for name in state), "the state lies in RocksDB snapshots"
+
+
 def test_body_must_be_one_object_and_may_repeat_extra_fields(spark):
     # Made-up bodies.
     rows = [(1, '{"a": 1} x'), (2, '{"a": 1}, {"a": 2}'), (3, '{"comment": "a", "comment": "b"}'), (4, "")]

@@ -3,22 +3,25 @@
 The model is a Spark ML ``PipelineModel``: a ``StringIndexer`` learned on the
 training rows (alphabetical codes, one extra bucket for NULL and unseen values),
 a ``SQLTransformer`` that fills missing numbers, a ``VectorAssembler`` and a
-``GBTClassifier``. Race, gender and age are split as categories; the three
-diagnosis codes, with thousands of values, are split on their alphabetical code
-order, which keeps codes of one category next to each other. The same fitted
-pipeline scores batch and streaming frames.
+``GBTClassifier``. Race, gender and age are split as categories. The three
+diagnosis codes have thousands of values, too many for that: each code is replaced
+by its readmission rate, so codes with like outcomes are split together, whatever
+they are called. A training row gets the rate of the other folds, never its own
+outcome. The same fitted pipeline scores batch and streaming frames.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import uniform_hash
@@ -50,6 +53,14 @@ MISSING_NUMBER = -1.0
 
 LABEL = "readmitted_dummy"
 
+FOLDS = 5
+
+# Rows of average outcome added to every code, so that rare codes stay near the average.
+SMOOTHING_ROWS = 20.0
+
+# Even dealing counts within so many parts of the key space.
+DEALING_PARTS = 4096
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -99,18 +110,74 @@ def vector_columns(features=VECTOR_COLUMNS) -> list[str]:
     return [c for c in VECTOR_COLUMNS if c in features]
 
 
-def preparation(encoder: StringIndexerModel, features=VECTOR_COLUMNS) -> PipelineModel:
-    """Encoder, missing-number fill and vector assembly of the chosen features, as one fitted pipeline.
+def label_folds(rows: DataFrame, folds: int = FOLDS, key: str = "encounter_id", label: str = "label", salt: str = "fold") -> DataFrame:
+    """Adds ``fold`` (from 0), dealing the rows of each label evenly: sizes per label differ by at most one.
+
+    Rows are counted off within parts of the key space, and each part goes on where the
+    ones before it stopped. So no task sorts all rows of a label.
+    """
+    placed = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(salt), F.col(key)), F.lit(DEALING_PARTS)))
+    earlier = Window.partitionBy("_label").orderBy("_before_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(F.col("_part").alias("_before_part"), F.col(label).alias("_label")).agg(F.count("*").alias("_n"))
+    before = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    place = F.row_number().over(Window.partitionBy("_part", label).orderBy(key)) - 1
+    # At most DEALING_PARTS rows per label.
+    joined = placed.withColumn("_place", place).join(
+        F.broadcast(before), (F.col("_part") == F.col("_before_part")) & F.col(label).eqNullSafe(F.col("_label"))
+    )
+    return joined.select(*rows.columns, ((F.col("_place") + F.col("_before")) % folds).cast("int").alias("fold"))
+
+
+def code_rates(indexed: DataFrame, encoder: StringIndexerModel, codes: list[str], folds: int = FOLDS) -> dict[str, np.ndarray]:
+    """Readmission rate by code index for each code column, in ``folds + 1`` rows.
 
-    The encoder may know more columns than are chosen.
+    Row ``f`` leaves fold ``f`` out, the last row takes all folds. Sums per fold and code
+    come to the driver; the encoder, which holds the codes themselves, bounds their number.
     """
+    widths = {c: len(labels) + 1 for c, labels in zip(encoder.getInputCols(), encoder.labelsArray)}
+    sums = {c: np.zeros((2, folds, widths[c])) for c in codes}
+    if codes:
+        listed = indexed.select("fold", "label", F.posexplode(F.array(*[f"{c}_idx" for c in codes])).alias("at", "code"))
+        for row in listed.groupBy("fold", "at", "code").agg(F.count("*").alias("n"), F.sum("label").alias("positives")).collect():
+            sums[codes[row["at"]]][:, row["fold"], int(row["code"])] = row["n"], row["positives"]
+    rates = {}
+    for c, by_fold in sums.items():
+        total = by_fold.sum(axis=1, keepdims=True)
+        n, positives = np.concatenate([total - by_fold, total], axis=1)
+        average = positives.sum(axis=1, keepdims=True) / np.maximum(n.sum(axis=1, keepdims=True), 1)
+        rates[c] = (positives + SMOOTHING_ROWS * average) / (n + SMOOTHING_ROWS)
+    return rates
+
+
+def _rate_sql(column: str, rates: np.ndarray, fold: str = "0") -> str:
+    """The rate of a row's code. JSON is parsed once, where a long array expression would be compiled."""
+    values = json.dumps([round(float(rate), 9) for rate in rates.ravel()])
+    return f"element_at(from_json('{values}', 'array<double>'), int({fold} * {rates.shape[-1]} + {column}_idx) + 1)"
+
+
+def _assembly(features, code_expressions: dict[str, str]) -> list:
+    """The stages that fill missing numbers, look up code rates and assemble the chosen features."""
     chosen = vector_columns(features)
-    derived = [f"CAST({c}_idx AS DOUBLE) AS {c}_ord" for c in chosen if c in CODE_COLUMNS]
+    derived = [f"{code_expressions[c]} AS {c}_rate" for c in chosen if c in CODE_COLUMNS]
     derived += [f"CAST(coalesce({c}, {MISSING_NUMBER}) AS DOUBLE) AS {c}_num" for c in chosen if c in NUMBER_COLUMNS]
-    suffix = dict.fromkeys(NOMINAL_COLUMNS, "idx") | dict.fromkeys(CODE_COLUMNS, "ord") | dict.fromkeys(NUMBER_COLUMNS, "num")
+    suffix = dict.fromkeys(NOMINAL_COLUMNS, "idx") | dict.fromkeys(CODE_COLUMNS, "rate") | dict.fromkeys(NUMBER_COLUMNS, "num")
     assembler = VectorAssembler(inputCols=[f"{c}_{suffix[c]}" for c in chosen], outputCol="features")
-    statement = f"SELECT {', '.join(['*', *derived])} FROM __THIS__"
-    return PipelineModel(stages=[encoder, SQLTransformer(statement=statement), assembler])
+    return [SQLTransformer(statement=f"SELECT {', '.join(['*', *derived])} FROM __THIS__"), assembler]
+
+
+def prepared_training(
+    train: DataFrame, encoder: StringIndexerModel, features=VECTOR_COLUMNS, folds: int = FOLDS
+) -> tuple[PipelineModel, DataFrame]:
+    """The fitted preparation for scoring, and the prepared training rows (features, label, fold).
+
+    ``train`` holds ``label`` and ``fold``. The encoder may know more columns than are chosen.
+    """
+    codes = [c for c in vector_columns(features) if c in CODE_COLUMNS]
+    rates = code_rates(encoder.transform(train), encoder, codes, folds)
+    scoring = _assembly(features, {c: _rate_sql(c, rates[c][-1]) for c in codes})
+    out_of_fold = _assembly(features, {c: _rate_sql(c, rates[c][:-1], "fold") for c in codes})
+    prepared = PipelineModel(stages=[encoder, *out_of_fold]).transform(train)
+    return PipelineModel(stages=[encoder, *scoring]), prepared.select("features", "label", "fold")
 
 
 def category_bins(encoder: StringIndexerModel) -> int:
@@ -137,6 +204,11 @@ def with_label(rows: DataFrame, label: str = LABEL) -> DataFrame:
     return rows.withColumn("label", F.col(label).cast("double"))
 
 
+def with_fold(rows: DataFrame, folds: int = FOLDS, key: str = "encounter_id") -> DataFrame:
+    """Adds ``fold`` from a salted hash of the key: about even, and without a shuffle."""
+    return rows.withColumn("fold", F.least(F.floor(uniform_hash(key, "codes") * folds), F.lit(folds - 1)).cast("int"))
+
+
 def train_trees(
     train: DataFrame, settings: TreeSettings = TreeSettings(), encoder: StringIndexerModel | None = None
 ) -> PipelineModel:
@@ -145,8 +217,8 @@ def train_trees(
     Without a given encoder, the category codes are learned from the same rows.
     """
     encoder = encoder or fit_encoder(train)
-    prep = preparation(encoder, settings.features)
-    trees = tree_classifier(settings, category_bins(encoder)).fit(prep.transform(with_label(train)))
+    prep, prepared = prepared_training(with_fold(with_label(train)), encoder, settings.features)
+    trees = tree_classifier(settings, category_bins(encoder)).fit(prepared)
     return PipelineModel(stages=[*prep.stages, trees])
 
 
@@ -174,15 +246,16 @@ def model_fingerprint(model: PipelineModel) -> str:
     trees = tree_model(model)
     digest = hashlib.md5()
     digest.update(trees.toDebugString.encode("utf-8"))
+    digest.update(model.stages[1].getStatement().encode("utf-8"))
     for labels in model.stages[0].labelsArray:
         digest.update("\x1f".join(labels).encode("utf-8"))
     return digest.hexdigest()
 
 
-def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
-    """(feature, importance) pairs of the fitted trees, in vector order."""
+def feature_importances(model: PipelineModel, features=VECTOR_COLUMNS) -> list[tuple[str, float]]:
+    """(feature, importance) pairs of trees fitted on the given features, in vector order."""
     importances = tree_model(model).featureImportances.toArray()
-    return list(zip(VECTOR_COLUMNS, (float(v) for v in importances)))
+    return list(zip(vector_columns(features), (float(v) for v in importances)))
 
 
 

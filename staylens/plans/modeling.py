@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import uniform_hash
-from staylens.operators import calibration, metrics, registry, scoring, service, training
+from staylens.operators import boosting, calibration, metrics, registry, scoring, service, training
 from staylens.operators.calibration import CalibratedTrees
 from staylens.operators.common import alive
 from staylens.operators.features import REDUCED_FEATURES
@@ -31,6 +31,7 @@ from staylens.sources.store import keep, kept, read_or_none
 from staylens.sources.tables import save_model, table, write_table
 
 CHAMPION_NAME = "readmission_trees"
+ROUNDS_NAME = "readmission_trees_by_round"
 
 # Trees used by the registered jobs: enough rounds to beat the base rate, few enough to run often.
 JOB_SETTINGS = training.TreeSettings(max_iter=20, max_depth=5, step_size=0.3)
@@ -174,6 +175,31 @@ def gbt_train(spark, tables_dir):
     return spark.createDataFrame(training.feature_importances(model), "feature string, importance double")
 
 
+def boosting_rounds(spark, tables_dir, settings: training.TreeSettings = JOB_SETTINGS):
+    """Trains until a held-out fifth of the training side no longer gains; one row per round.
+
+    Saves the model with the best number of trees and records it in the run log, under a name
+    of its own. The record's settings tell the number of trees.
+    """
+    train = split_features(spark, tables_dir).filter(F.col("split") == "train")
+    held_out = uniform_hash("encounter_id", "validation") < F.lit(0.2)
+    validation = train.filter(held_out)
+    model, rounds = boosting.boosted(train.filter(~held_out), validation, settings)
+    chosen = training.tree_model(model).getNumTrees
+    model_hash = training.model_fingerprint(model)
+    keep(spark, f"models/{model_hash}", lambda path: save_model(model, path))
+    scored = training.positive_probability(model.transform(validation)).withColumn("y", F.col("readmitted_dummy"))
+    result = registry.challenger_metrics(
+        metrics.confusion_counts(scored, "y", "probability"), ROUNDS_NAME, model_hash, _settings_text(replace(settings, max_iter=chosen))
+    )
+    nobody = registry.champion_current(spark.createDataFrame([], registry.RUN_SCHEMA), with_record=True)
+    registry.append_run(spark, run_log(spark, tables_dir), registry.decision_record(registry.champion_select(result, nobody)))
+    return spark.createDataFrame(
+        [(r.round, r.training_auc, r.validation_auc, r.round == chosen) for r in rounds],
+        "round int, training_auc double, validation_auc double, chosen boolean",
+    )
+
+
 def predict(spark, tables_dir):
     model = trained_champion(spark, tables_dir)
     return training.predict(model, split_features(spark, tables_dir))

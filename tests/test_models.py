@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators import calibration, scoring, training
+from staylens.operators import boosting, calibration, scoring, training
 from staylens.operators.calibration import CalibratedTrees
 from staylens.plans import pipelines
 from staylens.session import output_path
@@ -90,3 +91,72 @@ def test_scoring_a_request_alone_or_in_a_batch_gives_the_same_result(spark, sf00
     alone = scoring.score_requests(accepted.filter(F.col("request_id") == one_id), Trees()).first()
     in_batch = batch.filter(F.col("request_id") == one_id).first()
     assert alone == in_batch
+
+
+def _code_rows(spark, n=4_000):
+    """Made-up stays whose outcome depends on the primary code alone: every third code is bad, whatever its name."""
+    rows = spark.range(n).select(
+        F.col("id").alias("encounter_id"),
+        F.format_string("c%03d", F.col("id") % 60).alias("diag_1"),
+        ((F.col("id") % 3 == 0) != (F.floor(F.col("id") / 60) % 10 == 7)).cast("long").alias("readmitted_dummy"),
+    )
+    others = {c: F.lit("x") for c in training.CATEGORY_COLUMNS if c != "diag_1"}
+    return rows.withColumns(others | {c: F.lit(1) for c in training.NUMBER_COLUMNS})
+
+
+def test_codes_with_like_outcomes_are_split_together(spark):
+    rows = _code_rows(spark)
+    model = training.train_trees(rows, training.TreeSettings(max_iter=1, max_depth=1))
+    by_code = training.predict(model, rows).join(rows, "encounter_id").groupBy("diag_1").agg(F.min("prediction"), F.max("prediction"))
+    assert {(code, lo, hi) for code, lo, hi in by_code.collect()} == {(f"c{i:03d}", float(i % 3 == 0), float(i % 3 == 0)) for i in range(60)}
+
+
+def test_no_outcome_enters_its_own_row(spark):
+    """Turning one row's label changes the features of other folds only."""
+    rows = training.with_fold(training.with_label(_code_rows(spark, 600)))
+    encoder = training.fit_encoder(rows)
+    turned = rows.withColumn("label", F.when(F.col("encounter_id") == 5, 1 - F.col("label")).otherwise(F.col("label")))
+    fold = rows.filter("encounter_id = 5").first().fold
+    features = [
+        [(r.fold, r.features) for r in training.prepared_training(part, encoder)[1].collect()] for part in (rows, turned)
+    ]
+    changed = {f for (f, a), (_, b) in zip(*features, strict=True) if a != b}
+    assert changed and fold not in changed
+
+
+def test_folds_are_even_within_each_label(spark):
+    rows = spark.range(10_007).select(F.col("id").alias("encounter_id"), (F.col("id") % 7 == 0).cast("double").alias("label"))
+    dealt = training.label_folds(rows)
+    sizes = dealt.groupBy("label", "fold").count().collect()
+    for label in (0.0, 1.0):
+        counts = [r["count"] for r in sizes if r.label == label]
+        assert len(counts) == 5 and max(counts) - min(counts) <= 1
+    again = training.label_folds(rows.repartition(7)).select("encounter_id", F.col("fold").alias("again"))
+    assert dealt.join(again, "encounter_id").filter("fold <> again").count() == 0
+
+
+def test_stopping_rule():
+    def rounds(*areas):
+        return [boosting.Round(i, 0.5, area) for i, area in enumerate(areas, 1)]
+
+    assert boosting.stopped(rounds(0.5, 0.7, 0.7, 0.6, 0.9), patience=2) == (2, 4)
+    assert boosting.stopped(rounds(0.5, 0.6, 0.7), patience=2) == (3, 3)
+
+
+def test_boosting_keeps_the_best_number_of_trees(split):
+    side = F.col("encounter_id") % 5 == 0
+    train = split.filter("split = 'train'")
+    settings = training.TreeSettings(max_depth=3)
+    model, rounds = boosting.boosted(train.filter(~side), train.filter(side), settings, patience=2, max_rounds=12, first_rounds=3)
+    best = max(rounds, key=lambda r: (r.validation_auc, -r.round))
+    assert [r.round for r in rounds] == list(range(1, len(rounds) + 1))
+    assert training.tree_model(model).getNumTrees == best.round and (len(rounds) == best.round + 2 or len(rounds) == 12)
+    scored = training.positive_probability(model.transform(train.filter(side))).select(F.col("probability").alias("p"), F.col("readmitted_dummy").alias("y"))
+    p, y = (list(side) for side in zip(*scored.collect(), strict=True))
+    assert abs(_area(np.array(p), np.array(y)) - best.validation_auc) < 1e-3
+
+
+def _area(scores, labels):
+    """Share of (positive, negative) pairs in the right order, by comparing them all."""
+    good, bad = scores[labels == 1][:, None], scores[labels == 0][None, :]
+    return np.mean((good > bad) + (good == bad) / 2)

@@ -7,12 +7,12 @@ comma-separated choice lists a scoring form reads.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.sources.records import read_separated
+
 # Texts that the original CSV reader turned into missing values. The text "?" is not one of them.
 MISSING_TOKENS = (
     "",
@@ -60,13 +60,15 @@ def read_encounter_csv(
     """Reads a headered CSV extract; without a schema every column is text.
 
     Quotes inside quoted fields are doubled. ``multi_line`` also accepts line breaks
-    inside fields; such files cannot be split, so each is read by one task.
+    inside fields, which takes a second scan.
 
     No value is turned into NULL by the CSV reader itself (``nullValue`` is set to
     a text that never occurs), so the exact missing-value rule applies afterwards.
     """
+    if multi_line:
+        return encounter_load(read_separated(spark, path, schema))
     reader = spark.read.option("header", True).option("nullValue", "\u0000").option("emptyValue", "")
-    reader = reader.option("escape", '"').option("multiLine", multi_line)
+    reader = reader.option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema)
     return encounter_load(reader.csv(path))
@@ -82,16 +84,12 @@ def dictionary_load(df: DataFrame) -> DataFrame:
     )
 
 
-def read_dictionary_text(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Reads a tab-separated dictionary with a header in the given character set."""
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", "\t")
-        .option("encoding", encoding)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    return dictionary_load(raw)
+def read_dictionary_text(spark: SparkSession, path: str, encoding: str = "windows-1252") -> DataFrame:
+    """Reads a tab-separated dictionary with a header; missing-value texts become NULL.
+
+    Fields may hold tabs, quotes and line breaks if they stand in quotes.
+    """
+    return apply_missing_tokens(dictionary_load(read_separated(spark, path, separator="\t", encoding=encoding)))
 
 
 # Paths this process has written. Only these may be replaced; any other existing
@@ -138,11 +136,6 @@ def write_choice_list(df: DataFrame, path: str) -> str:
     return path
 
 
-def union_all(frames) -> DataFrame:
-    """Stacks frames with the same columns by name."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 # Columns of the encounter extract and their declared types.
 ENCOUNTER_COLUMNS = (
     ("encounter_id", "bigint"),

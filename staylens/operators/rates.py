@@ -8,10 +8,12 @@ single scan and shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from staylens.operators.common import alive, distinct_encounters, labelled, rate
 from staylens.operators.history import prior_count
 from staylens.session import ship_package
 
+# The patient number given to unidentified patients.
+PLACEHOLDER_PATIENT = 99999999
+
 # Columns described by the outcome-rate sweep.
 SWEEP_COLUMNS = (
     "race",
@@ -188,6 +193,62 @@ def bootstrap_ci(
     return stats.groupBy(group).applyInPandas(interval, schema)
 
 
+def replicate_weights(keys: np.ndarray, replicates: int, seed: int) -> np.ndarray:
+    """How often each key is drawn in each bootstrap replicate: Poisson with mean 1, from a hash alone."""
+    mixed = keys.astype(np.uint64)[:, None] + np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed += np.uint64(seed) * np.uint64(0xD1B54A32D192ED03)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    uniform = ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) / 2.0**53
+    at_most = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
+    return np.searchsorted(at_most, uniform, side="right")
+
+
+def rate_gap_ci(encounters: DataFrame, group: str = "race", replicates: int = 1000, level: float = 0.95, seed: int = 42) -> DataFrame:
+    """Differences in rate between every two groups, with bootstrap intervals that resample whole patients.
+
+    A patient's stays are alike, so treating them as independent would make the intervals too
+    narrow. Every patient gets a weight per replicate from a hash of its number. One scan
+    adds up the weighted stays, and only sums per group and replicate are shuffled. The interval
+    is normal with the replicates' deviation. Stays without a patient number, and those of the
+    placeholder for unidentified patients, are patients of their own.
+    """
+    ship_package(encounters.sparkSession)
+    known = F.col("patient_nbr").isNotNull() & (F.col("patient_nbr") != F.lit(PLACEHOLDER_PATIENT))
+    patient = F.when(known, F.xxhash64(F.lit("patient"), "patient_nbr")).otherwise(F.xxhash64(F.lit("stay"), "encounter_id"))
+    stays = _stays(encounters, group).filter(F.col(group).isNotNull()).select(F.col(group).alias("value"), patient.alias("patient"), "y")
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Per value: stays and positives as they are, then as drawn in each replicate.
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 2_000):
+                part = batch.slice(begin, 2_000)
+                value, y = part["value"].dictionary_encode(), np.asarray(part["y"], np.float64)
+                drawn = replicate_weights(np.asarray(part["patient"]), replicates, seed)
+                drawn = np.column_stack([np.ones(len(y)), drawn])
+                for i, name in enumerate(value.dictionary.to_pylist()):
+                    member = np.asarray(value.indices) == i
+                    totals[name] = totals.get(name, 0) + np.stack([member @ drawn, (member * y) @ drawn])
+        columns = [list(totals), *([sums[i].tolist() for sums in totals.values()] for i in (0, 1))]
+        types = (pa.string(), pa.list_(pa.float64()), pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["value", "n", "k"])
+
+    listed = stays.mapInArrow(resample, "value string, n array<double>, k array<double>").select(
+        "value", F.posexplode(F.arrays_zip("n", "k")).alias("replicate", "sums")
+    )
+    drawn = listed.groupBy("value", "replicate").agg(F.try_divide(F.sum("sums.k"), F.sum("sums.n")).alias("rate"))
+    a, b = (drawn.select("replicate", F.col("value").alias(f"{group}_{side}"), F.col("rate").alias(f"rate_{side}")) for side in "ab")
+    pairs = a.join(b, "replicate").filter(F.col(f"{group}_a") < F.col(f"{group}_b"))
+    gap, exact = F.col("rate_a") - F.col("rate_b"), F.col("replicate") == 0
+    gaps = pairs.groupBy(f"{group}_a", f"{group}_b").agg(
+        F.max(F.when(exact, gap)).alias("gap"), F.coalesce(F.stddev(F.when(~exact, gap)), F.lit(0.0)).alias("_deviation")
+    )
+    reach = F.lit(NormalDist().inv_cdf((1 + level) / 2)) * F.col("_deviation")
+    bounded = gaps.withColumns({"lower": F.col("gap") - reach, "upper": F.col("gap") + reach}).drop("_deviation")
+    return bounded.withColumn("separated", (F.col("lower") > 0) | (F.col("upper") < 0))
+
+
 def _rate_sql(group_cols: str, source: str, where: str = "true") -> str:
     return f"""
 SELECT {group_cols}, CAST(count(patient_nbr) AS BIGINT) AS encounters, CAST(sum(y) AS BIGINT) AS positives,

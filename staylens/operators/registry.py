@@ -9,13 +9,16 @@ apart with column expressions.
 
 from __future__ import annotations
 
+import hashlib
+import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.metrics import precision_recall_columns
-from staylens.sources.store import read_or_none
+from staylens.sources.store import publish, published, published_count, read_or_none
 
 # The smallest gain in the compared metric that promotes a challenger.
 PROMOTION_MARGIN = 0.0001
@@ -167,14 +170,77 @@ def decision_record(decision: DataFrame) -> DataFrame:
     return decision.select("model_name", record.alias("record"))
 
 
-def append_run(spark: SparkSession, run_log: str, records: DataFrame) -> DataFrame:
-    """Appends records (one per decided model name) with the next run ids and the current time."""
-    runs = read_or_none(spark, run_log)
-    base = 0 if runs is None else runs.agg(F.max("run_id")).first()[0] or 0
-    now = datetime.now(timezone.utc)
-    staged = [(base + i + 1, r["model_name"], now, r["record"]) for i, r in enumerate(records.collect())]
-    spark.createDataFrame(staged, RUN_SCHEMA).write.mode("append").parquet(run_log)
-    return spark.read.parquet(run_log)
+def latest_run(runs: DataFrame | None) -> int:
+    """The greatest run id of a log, 0 for an empty one."""
+    return (0 if runs is None else runs.agg(F.max("run_id")).first()[0]) or 0
+
+
+def append_run(spark: SparkSession, run_log: str, records: DataFrame, after: int | None = None) -> bool:
+    """Appends records (one per decided model name) with the next run ids and the current time.
+
+    With ``after``, they are appended only if that is still the latest run; otherwise the
+    result is False, and the decision must be taken again. The next run id is claimed first,
+    together with the records. Whoever finds it claimed completes the other run's entry, in case
+    that run was lost in between; an entry written twice counts once.
+    """
+    rows = [(row["model_name"], row["record"]) for row in records.collect()]
+    while True:
+        latest = latest_run(read_or_none(spark, run_log))
+        if after is not None and latest != after:
+            return False
+        claim = f"{run_log}/_claims/{latest + 1}"
+        claimed = publish(spark, claim, json.dumps([datetime.now(timezone.utc).isoformat(), rows]))
+        recorded_at, entries = json.loads(published(spark, claim))
+        at = datetime.fromisoformat(recorded_at)
+        staged = [(latest + i, name, at, record) for i, (name, record) in enumerate(entries, 1)]
+        spark.createDataFrame(staged, RUN_SCHEMA).write.mode("append").parquet(run_log)
+        if claimed:
+            return True
+
+
+DECISION_SCHEMA = (
+    "run_id bigint, model_name string, precision double, decision_no bigint, "
+    "champion_run_id bigint, champion_precision double, promoted boolean"
+)
+
+
+def _decided(spark: SparkSession, log: str, model_name: str, run_id: int, precision: float, margin: float) -> None:
+    """Records one challenger's decision under the next free number of its model name.
+
+    Only one run can take a number. Whoever comes second reads what the first one
+    recorded and compares again, so a decision always names the champion it replaced.
+    """
+    prefix = f"{log}/{hashlib.md5(model_name.encode('utf-8')).hexdigest()}"
+    while True:
+        number, champion = published_count(spark, f"{prefix}-*.json") + 1, (None, None)
+        if number > 1:
+            before = json.loads(published(spark, f"{prefix}-{number - 1}.json"))
+            side = "" if before["promoted"] else "champion_"
+            champion = before[f"{side}run_id"], before[f"{side}precision"]
+        promoted = champion[0] is None or champion[1] - precision <= -margin
+        values = (run_id, model_name, precision, number, *champion, promoted)
+        names = ("run_id", "model_name", "precision", "decision_no", "champion_run_id", "champion_precision", "promoted")
+        if publish(spark, f"{prefix}-{number}.json", json.dumps(dict(zip(names, values, strict=True)))):
+            return
+
+
+def champion_contest(challengers: DataFrame, log: str, margin: float = PROMOTION_MARGIN, at_once: int = 8) -> DataFrame:
+    """Lets all challengers (run_id, model_name, precision) seek promotion at the same time; returns the log.
+
+    There is one challenger per training run, so they fit the driver, where each decides on
+    its own, as training runs of different applications do.
+    """
+    spark = challengers.sparkSession
+    with ThreadPoolExecutor(at_once) as pool:
+        for done in [pool.submit(_decided, spark, log, r["model_name"], r["run_id"], r["precision"], margin) for r in challengers.collect()]:
+            done.result()
+    return spark.read.schema(DECISION_SCHEMA).json(f"{log}/*.json")
+
+
+def readable_challengers(runs: DataFrame) -> DataFrame:
+    """(run_id, model_name, precision) of every run with a readable record."""
+    parsed = runs.distinct().select("run_id", "model_name", parse_record("record").alias("_r"))
+    return parsed.filter("_r.readable").select("run_id", "model_name", F.col("_r.precision").alias("precision"))
 
 
 _RUNS_LATEST_SQL = """

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import calibration, codes, drift, features, history, metrics, rates, scoring, validation
+from staylens.operators.rates import PLACEHOLDER_PATIENT
 from staylens.plans import pipelines
 from staylens.session import output_path
 from staylens.sources.store import keep
 from staylens.sources.tables import dictionary_load, encounter_load, table, write_table
 
-# The placeholder number given to unidentified patients.
-PLACEHOLDER_PATIENT = 99999999
 
 
 def encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,3 +354,7 @@ def request_prepare(spark, tables_dir):
 
 def rate_by_specialty(spark, tables_dir):
     return rates.rate_by_specialty(encounters(spark, tables_dir))
+
+
+def rate_gap_ci(spark, tables_dir):
+    return rates.rate_gap_ci(encounters(spark, tables_dir))

@@ -89,9 +89,9 @@ def trained_calibrated(spark: SparkSession, tables_dir: str, settings: training.
     return CalibratedTrees.load(spark, kept(spark, name) or keep(spark, name, save))
 
 
-def run_log(spark: SparkSession, tables_dir: str) -> str:
-    """The lasting run log, seeded from the given run table the first time."""
-    path = state_path(spark, "run_log", hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest())
+def run_log(spark: SparkSession, tables_dir: str, name: str = "run_log") -> str:
+    """A lasting run log, seeded from the given run table the first time."""
+    path = state_path(spark, name, hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest())
     if read_or_none(spark, path) is None:
         table(spark, tables_dir, "model_runs").dropDuplicates(["run_id"]).write.mode("append").parquet(path)
     return path
@@ -106,13 +106,22 @@ def _settings_from(text: str) -> training.TreeSettings:
     return training.TreeSettings(**{**values, "features": tuple(values["features"])})
 
 
-def champion_round(spark: SparkSession, rows: DataFrame, settings: training.TreeSettings, encoder, log: str) -> dict:
+def _can_serve(spark: SparkSession, record: str) -> bool:
+    """Whether a champion's model was saved here, with the settings to calibrate it."""
+    values = json.loads(record)
+    return bool(values.get("settings")) and kept(spark, f"models/{values['model_hash']}") is not None
+
+
+def champion_round(
+    spark: SparkSession, rows: DataFrame, settings: training.TreeSettings, encoder, log: str, serving: str = "serving"
+) -> dict:
     """Trains a challenger, keeps the more precise model as champion and calibrates the one it kept.
 
     ``rows`` are feature rows with their ``split``; ``log`` is the run log that names the
     champion. A champion is loaded and calibrated with its own features and settings, as its
-    record states them. A champion whose model was never saved here cannot serve: the
-    challenger is then calibrated in its place, and ``served`` tells which model it is.
+    record states them. A champion whose model was never saved here cannot serve and counts as
+    none. If another run records its decision first, the challenger meets that run's champion.
+    The calibrated model is saved under the name ``serving``.
     """
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test").withColumn("y", F.col("readmitted_dummy"))
@@ -120,28 +129,30 @@ def champion_round(spark: SparkSession, rows: DataFrame, settings: training.Tree
     own_hash = training.model_fingerprint(model)
     counts = metrics.confusion_counts(training.positive_probability(model.transform(test)), "y", "probability")
     challenger = registry.challenger_metrics(counts, CHAMPION_NAME, own_hash, _settings_text(settings))
-    runs = read_or_none(spark, log)
-    if runs is None:
-        runs = spark.createDataFrame([], registry.RUN_SCHEMA)
-    current = registry.champion_current(runs, with_record=True)
-    chosen = registry.champion_select(challenger, current)
-    decided = spark.createDataFrame(chosen.collect(), chosen.schema)
+    keep(spark, f"models/{own_hash}", lambda path: save_model(model, path))
+    recorded = False
+    while not recorded:
+        runs = read_or_none(spark, log)
+        latest = registry.latest_run(runs)
+        if runs is None:
+            runs = spark.createDataFrame([], registry.RUN_SCHEMA)
+        champions = registry.champion_current(runs, with_record=True).filter(F.col("model_name") == CHAMPION_NAME).collect()
+        able = [row for row in champions if row["has_champion"] and _can_serve(spark, row["record"])]
+        current = spark.createDataFrame(able, "model_name string, run_id bigint, has_champion boolean, model_hash string, precision double, recall double, record string")
+        chosen = registry.champion_select(challenger, current)
+        decided = spark.createDataFrame(chosen.collect(), chosen.schema)
+        recorded = registry.append_run(spark, log, registry.decision_record(decided), after=latest)
     decision = decided.first()
-    if decision["promoted"] or kept(spark, f"models/{own_hash}") is None:
-        keep(spark, f"models/{own_hash}", lambda path: save_model(model, path))
-    registry.append_run(spark, log, registry.decision_record(decided))
-    record = {} if decision["promoted"] else json.loads(decision["champion_record"])
+    record = {"settings": _settings_text(settings)} if decision["promoted"] else json.loads(decision["champion_record"])
     served = record.get("model_hash", own_hash)
-    saved = kept(spark, f"models/{served}") if record.get("settings") else None
-    if saved is None:
-        served, saved, record = own_hash, kept(spark, f"models/{own_hash}"), {"settings": _settings_text(settings)}
+    saved = kept(spark, f"models/{served}")
     name = f"calibrated/{served}"
 
     def calibrate(path: str) -> None:
         calibration.fit_calibrated_trees(train, _settings_from(record["settings"]), encoder).save(path)
 
     calibrated = CalibratedTrees.load(spark, kept(spark, name) or keep(spark, name, calibrate))
-    keep(spark, "serving", calibrated.save)
+    keep(spark, serving, calibrated.save)
     champion = PipelineModel.load(saved)
     before = metrics.brier_score(training.positive_probability(champion.transform(test)), "y", "probability")
     after = calibrated.transform(test, "s")
@@ -272,6 +283,12 @@ def champion_history(spark, tables_dir):
     return registry.champion_history(table(spark, tables_dir, "model_runs"))
 
 
+def champion_contest(spark, tables_dir):
+    """All runs of the log seek promotion at once, each against the champion it really meets."""
+    challengers = registry.readable_challengers(table(spark, tables_dir, "model_runs"))
+    return registry.champion_contest(challengers, output_path(spark, "contest"))
+
+
 def _scorer_model() -> PipelineModel:
     """The hash scorer as a pipeline, so a promoted challenger has a model to store."""
     from pyspark.ml.feature import SQLTransformer
@@ -289,7 +306,7 @@ def champion_select(spark, tables_dir):
     model = _scorer_model()
     model_hash = hashlib.md5(model.stages[0].getStatement().encode("utf-8")).hexdigest()
     challenger = registry.challenger_metrics(metrics.confusion_counts(scored), CHAMPION_NAME, model_hash)
-    log = run_log(spark, tables_dir)
+    log = run_log(spark, tables_dir, "scorer_log")
     runs = table(spark, tables_dir, "model_runs")
     current = registry.champion_current(runs, with_record=True).filter(F.col("model_name") == CHAMPION_NAME)
     decision = registry.champion_select(challenger, current)
@@ -384,7 +401,7 @@ def champion_handover(spark, tables_dir, settings: training.TreeSettings = JOB_S
     out, run_of = [], {}
     for run_no, features in enumerate((REDUCED_FEATURES, training.VECTOR_COLUMNS), start=1):
         chosen = training.TreeSettings(**{**asdict(settings), "features": tuple(features)})
-        got = champion_round(spark, rows, chosen, encoder, log)
+        got = champion_round(spark, rows, chosen, encoder, log, serving="handover")
         run_of.setdefault(got["model_hash"], run_no)
         calibrated = metrics.brier_score(got["calibrated_rows"], "y", "s").first()["brier_score"]
         out.append(

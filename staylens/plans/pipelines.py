@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from staylens.functions import MEDICINE_COLUMNS, binary_label, expired, medicine_count
 from staylens.operators import drift, validation
 from staylens.operators.codes import top_codes
-from staylens.operators.common import distinct_encounters
 from staylens.operators.features import distinct_values, feature_select
 from staylens.operators.history import prior_count
 from staylens.sources.tables import write_choice_list, write_table
@@ -126,20 +125,14 @@ def feature_table(encounters: DataFrame, carry=()) -> DataFrame:
     """The model's feature rows, lazily: one per distinct alive encounter.
 
     The prior count is taken over all stays, both cohorts, before the cohort filter.
-    ``carry`` names further columns of the extract to keep beside the features.
+    ``carry`` names further columns of the extract to keep beside the features. Only what the
+    result needs is read and shuffled, with the medicines already reduced to their number.
     """
-    stays = distinct_encounters(encounters)
-    priors = prior_count(encounters).select("encounter_id", "prior_readmissions")
-    alive_rows = stays.filter(~expired("discharge_disposition_id"))
-    with_prior = alive_rows.join(priors, "encounter_id", "left")
-    derived = {
-        "number_of_diabetes_medications": medicine_count(),
-        "prior_readmissions": F.col("prior_readmissions"),
-    }
-    columns = [derived.get(c, F.col(c)).alias(c) for c in MODEL_FEATURES]
-    return with_prior.select(
-        "encounter_id", *carry, *columns, binary_label("readmitted").alias("readmitted_dummy")
-    )
+    derived = {"number_of_diabetes_medications": medicine_count(), "readmitted_dummy": binary_label("readmitted")}
+    columns = [c for c in (*MODEL_FEATURES, *carry, "readmitted_dummy") if c not in ("prior_readmissions", "patient_nbr")]
+    needed = encounters.select("encounter_id", "patient_nbr", *[derived.get(c, F.col(c)).alias(c) for c in columns])
+    ranked = prior_count(needed, carry=columns).filter(~expired("discharge_disposition_id"))
+    return ranked.select("encounter_id", *carry, *MODEL_FEATURES, "readmitted_dummy")
 
 
 def feature_build(encounters: DataFrame, out_dir: str, features: Callable[[DataFrame], DataFrame] = feature_table) -> DataFrame:

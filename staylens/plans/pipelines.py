@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staylens.functions import MEDICINE_COLUMNS, binary_label, expired, medicine_count
 from staylens.operators import drift, validation
 from staylens.operators.codes import top_codes
+from staylens.operators.common import alive, distinct_encounters
 from staylens.operators.features import distinct_values, feature_select
 from staylens.operators.history import prior_count
 from staylens.sources.tables import write_choice_list, write_table
@@ -129,10 +130,11 @@ def feature_table(encounters: DataFrame, carry=()) -> DataFrame:
     result needs is read and shuffled, with the medicines already reduced to their number.
     """
     derived = {"number_of_diabetes_medications": medicine_count(), "readmitted_dummy": binary_label("readmitted")}
-    columns = [c for c in (*MODEL_FEATURES, *carry, "readmitted_dummy") if c not in ("prior_readmissions", "patient_nbr")]
-    needed = encounters.select("encounter_id", "patient_nbr", *[derived.get(c, F.col(c)).alias(c) for c in columns])
-    ranked = prior_count(needed, carry=columns).filter(~expired("discharge_disposition_id"))
-    return ranked.select("encounter_id", *carry, *MODEL_FEATURES, "readmitted_dummy")
+    columns = [c for c in (*MODEL_FEATURES, *carry, "readmitted_dummy") if c != "prior_readmissions"]
+    needed = alive(encounters).select("encounter_id", *[derived.get(c, F.col(c)).alias(c) for c in columns])
+    priors = prior_count(encounters).select("encounter_id", "prior_readmissions")
+    rows = distinct_encounters(needed).join(priors, "encounter_id")
+    return rows.select("encounter_id", *carry, *MODEL_FEATURES, "readmitted_dummy")
 
 
 def feature_build(encounters: DataFrame, out_dir: str, features: Callable[[DataFrame], DataFrame] = feature_table) -> DataFrame:

@@ -8,18 +8,23 @@ pair that was learned first; words without a mergeable pair leave the array.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.llm.words import CachedEncoder, character_runs, spans
 from staylens.session import ship_package
 
 UNMERGED = np.iinfo(np.int64).max
 
+#: The texts' name on their way to the encoder, beside the columns that are passed on.
+TEXT = "_text_to_encode"
+
 
 def byte_characters() -> list[str]:
     """The visible character that stands for each byte in a byte-level vocabulary.
@@ -114,12 +119,24 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "tok
         definition = file.read()
     runs = character_runs()
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        tokens, counts = worker_encoder(definition, runs).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(tokens, pa.int32()))
-
-    return docs.withColumn(ids, encode(F.col(text)))
+    kept = [field for field in docs.schema if field.name.lower() != ids.lower()]
+    names = [field.name for field in kept]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(definition, runs)
+        try:
+            for batch in batches:
+                for begin, tokens, counts in encoder.encode_slices(batch[TEXT]):
+                    ends = pa.array(np.r_[0, np.cumsum(counts)], pa.int32())
+                    columns = batch.slice(begin, len(counts)).columns[: len(names)]
+                    arrays = pa.ListArray.from_arrays(ends, pa.array(tokens, pa.int32()))
+                    yield pa.RecordBatch.from_arrays([*columns, arrays], [*names, ids])
+        finally:
+            # Spark keeps the process for later tasks of any kind.
+            encoder.forget()
+
+    schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    return docs.select(*[F.col(f"`{name}`") for name in names], F.col(text).alias(TEXT)).mapInArrow(encode, schema)
 
 
 def decoded(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "text") -> DataFrame:

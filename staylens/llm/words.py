@@ -9,18 +9,24 @@ operations.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
 SPACE, LETTER, NUMBER, OTHER, MARK = range(5)
 
 #: Lone surrogates cannot occur in valid texts: the first ends a text, the following ones stand for added tokens.
 END = 0xD800
 
-CHARS_AT_ONCE = 1_000_000
-CACHED_WORDS = 2_000_000
+#: Bound what a worker holds: the arrays of one step, and the words it remembers with their ids.
+CHARS_AT_ONCE = 500_000
+CACHED_WORDS = 1_000_000
+
+#: Longer words are hashed one by one: with enough letters, the quick hash lets two words be made equal.
+QUICK_HASH_CHARS = 32
 
 #: An odd number; its powers and those of its inverse modulo 2**64 hash any stretch of the flat array.
 BASE = 0x9E3779B97F4A7C15
@@ -123,7 +129,23 @@ class CachedEncoder:
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(mixed * self.powers[: len(codes)], out=sums[1:])
         ends = np.append(starts[1:], len(codes))
-        return (sums[ends] - sums[starts]) * self.inverse[starts]
+        hashes = (sums[ends] - sums[starts]) * self.inverse[starts]
+        for word in np.flatnonzero(ends - starts > QUICK_HASH_CHARS):
+            hashes[word] = xxhash.xxh64_intdigest(codes[starts[word] : ends[word]].tobytes())
+        return hashes
+
+    def encode_slices(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Encodes an Arrow array in slices of about ``CHARS_AT_ONCE``: where each begins, its ids and their numbers.
+
+        So the ids of a large batch are never held together.
+        """
+        begin, batch, chars = 0, [], 0
+        for at, text in enumerate(texts, 1):
+            batch.append(text.as_py() or "")
+            chars += len(batch[-1])
+            if chars >= CHARS_AT_ONCE or at == len(texts):
+                yield begin, *self._encode(batch)
+                begin, batch, chars = at, [], 0
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and the number of ids of each text; null counts as empty."""

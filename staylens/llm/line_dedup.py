@@ -1,114 +1,101 @@
 """Drops lines that recur across documents, also when parts of them vary.
 
 Lines are parsed like log messages, in a tree of fixed depth: first by their number of
-tokens, then by their leading tokens, where numbers count as variable. The
-leaves below hold templates: the line itself, and the line with one field, at most a
-fifth of its tokens, left open. A template found in several documents is boilerplate;
-its lines stay in the first document and go from the others.
+tokens, then by their two leading tokens. Numbers count as equal. A line that recurs as it
+is needs no more. The others meet in the leaves of the tree: at each position, tokens that
+many documents have there are fixed, and the rest is a variable field. What is fixed makes
+the line's template. A recurring template is boilerplate; its lines stay in the first
+document and go from the others.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from itertools import accumulate
-
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.common import stored
-from staylens.session import ship_package
 
-LEADING_TOKENS = 3
-FIELDS_IN_LINE = 5
 MIN_DOCUMENTS = 5
 
-#: Hashes equal those of Spark's ``xxhash64`` for single strings.
-SEED = 42
-digest = xxhash.xxh64_intdigest
+#: Nobody writes a line of so many tokens twice: it is a copy from the second document on.
+LONG_LINE_TOKENS = 50
 
-NUMBER = re.compile(rb"[0-9]+")
+#: Shorter lines, such as a closing brace or a heading, recur for good reasons.
+MIN_TOKENS = 3
 
+#: In shorter lines, one variable field leaves too little to tell a template by.
+MIN_VARIED_TOKENS = 5
 
-def templates(line: bytes) -> list[int]:
-    """Hashes of a line's templates: the line with numbers masked, then with one field left open.
+#: A template is at least this much of its line, so that common words alone make none.
+FIXED_PERCENT = 60
 
-    Each hash covers the path (token count, leading tokens) and the leaf. Lines of fewer
-    than five tokens have no field that is small enough to leave open.
-    """
-    tokens = NUMBER.sub(b"0", line).split()
-    count, field = len(tokens), len(tokens) // FIELDS_IN_LINE
-    joined = b" ".join(tokens)
-    found = [digest(b"%d %s" % (count, joined), SEED)]
-    if field:
-        begins = [0, *accumulate(len(t) + 1 for t in tokens)]
-        for at in range(LEADING_TOKENS, count, field):
-            rest = joined[begins[min(at + field, count)] :]
-            found.append(digest(b"%d %d %s\n%s" % (count, at, joined[: begins[at]], rest), SEED))
-    return found
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the line's hash and its templates, for every distinct line with a word.
-
-    ``fresh`` is 1 the first time that a document has the template, else 0.
-    """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners, lines, found, fresh = [], [], [], []
-            for at, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
-                seen = set()
-                for line in set((text or b"").split(b"\n")):
-                    if line.strip():
-                        hashes = templates(line)
-                        owners += [at] * len(hashes)
-                        lines += [digest(line, SEED)] * len(hashes)
-                        found += hashes
-                        fresh += [h not in seen for h in hashes]
-                        seen.update(hashes)
-            columns = [np.array(values, np.uint64).view(np.int64) for values in (lines, found)]
-            ids = batch["doc_id"].take(pa.array(owners, pa.int64()))
-            columns.append(np.array(fresh, np.int64))
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "line", "template", "fresh"])
-
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        parse, "doc_id bigint, line bigint, template bigint, fresh bigint"
+def line_tokens(line: Column | str) -> Column:
+    """What blanks separate, with every number masked."""
+    return F.array_remove(F.split(F.regexp_replace(line, "[0-9]+", "0"), r"[ \t\r\x0b\x0c]+"), "")
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    """Adds ``tokens`` and ``key``, which is equal for equal tokens and null for lines that never go."""
+    tokens = lines.withColumn("tokens", line_tokens("line"))
+    return tokens.withColumn("key", F.when(F.size("tokens") >= MIN_TOKENS, F.xxhash64("tokens")))
+
+
+def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``key`` of every recurring line, and ``first_id``, the smallest ``doc_id`` with its template.
+
+    Rows that share a ``doc_id`` count as one document; rows without one count as one that comes last.
+    """
+    lines = _keyed(docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))).filter(F.col("key").isNotNull())
+    size, leading = F.size("tokens"), F.slice("tokens", 1, 2)
+    found = lines.select("doc_id", "key", F.xxhash64(size, leading).alias("leaf"), size.alias("size")).distinct()
+    keys = stored(found.groupBy("key", "leaf", "size").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id")))
+    enough = F.when(F.col("size") >= LONG_LINE_TOKENS, min(2, min_documents)).otherwise(min_documents)
+    exact = keys.filter(F.col("documents") >= enough).select("key", "first_id")
+
+    in_leaf = F.sum("documents").over(Window.partitionBy("leaf"))
+    rare = keys.filter((F.col("documents") < enough) & (F.col("size") >= MIN_VARIED_TOKENS))
+    shared = rare.withColumn("in_leaf", in_leaf).filter(F.col("in_leaf") >= min_documents)
+    line = ["key", "leaf", "size", "documents", "first_id"]
+    parsed = lines.select("key", "tokens").join(shared.select(*line), "key").groupBy(*line).agg(F.any_value("tokens").alias("tokens"))
+    placed = parsed.select(*line, F.posexplode("tokens").alias("place", "token"))
+    fixed = F.sum("documents").over(Window.partitionBy("leaf", "place", "token")) >= min_documents
+    template = F.xxhash64(F.array_sort(F.collect_list(F.when(F.col("fixed"), F.struct("place", "token")))))
+    generalised = placed.withColumn("fixed", fixed).groupBy(*line).agg(template.alias("template"), F.count_if("fixed").alias("n_fixed"))
+    alike = Window.partitionBy("leaf", "template")
+    varied = (
+        generalised.filter(100 * F.col("n_fixed") >= FIXED_PERCENT * F.col("size"))
+        .select("key", F.sum("documents").over(alike).alias("documents"), F.min("first_id").over(alike).alias("first_id"))
+        .filter(F.col("documents") >= min_documents)
     )
+    return exact.union(varied.select("key", "first_id"))
 
 
 def deduplicated(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents without recurring lines, with ``n_dropped_lines`` added (replacing a column of that name).
 
-    A line goes if one of its templates occurs in at least ``min_documents`` documents,
-    unless the document is the one with the smallest ``doc_id`` among them. Lines without
-    words stay. Null texts stay null. Rows that share a ``doc_id`` count as one document;
-    rows with a null ``doc_id`` count as one document that comes last.
+    A line goes if its template occurs in at least ``min_documents`` documents, or a line of
+    ``LONG_LINE_TOKENS`` in two, unless the document is the one with the smallest ``doc_id`` among
+    them. Lines of fewer than ``MIN_TOKENS`` stay. Null texts stay null, equal rows stay as many as
+    they are, and all other columns are passed on.
     """
-    ship_package(docs.sparkSession)
+    recurring = stored(recurring_lines(docs.select("doc_id", "text"), min_documents))
     kept = [c for c in docs.columns if c.lower() != "n_dropped_lines"]
-    lines = _lines(docs.select("doc_id", "text"))
-    counted = lines.groupBy("template")
-    recurring = stored(
-        counted.agg(F.sum("fresh").alias("documents"), F.min("doc_id").alias("first_id"))
-        .filter(F.col("documents") >= min_documents)
-        .select("template", "first_id")
-    )
-    dropped = stored(
-        lines.join(recurring, "template")
-        .filter(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .groupBy(F.col("doc_id").alias("_doc_id"))
-        .agg(F.collect_set("line").alias("_dropped"))
+    # Rows with equal id and text lose the same lines, so they travel as one; their other columns go with the first line.
+    split = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept if c != "text"]).alias("row"),
+        F.col("doc_id").alias("id"),
+        F.xxhash64("doc_id", "text").alias("text_key"),
+        F.posexplode_outer(F.split("text", "\n")).alias("place", "line"),
     )
-    found = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_doc_id"]), "left")
-    parts = F.split("text", "\n")
-    remaining = F.filter(parts, lambda line: ~F.array_contains("_dropped", F.xxhash64(line)))
-    changed = F.col("_dropped").isNotNull()
-    text = F.when(changed, F.array_join(remaining, "\n")).otherwise(F.col("text"))
-    lost = F.when(changed, F.size(parts) - F.size(remaining)).otherwise(0)
-    return found.select(
-        *[text.alias(c) if c == "text" else docs[f"`{c}`"] for c in kept], lost.cast("bigint").alias("n_dropped_lines")
+    gone = F.col("first_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id"))
+    marked = _keyed(split).drop("tokens").join(recurring, "key", "left").withColumn("gone", gone)
+    whole = marked.groupBy("id", "text_key").agg(
+        F.collect_list(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("row"))).alias("rows"),
+        F.collect_set(F.when(~F.col("gone"), F.struct("place", "line"))).alias("lines"),
+        F.max("place").alias("last"),
     )
+    text = F.when(F.col("last").isNotNull(), F.array_join(F.transform(F.array_sort("lines"), lambda line: line["line"]), "\n"))
+    lost = F.coalesce(F.col("last") + 1 - F.size("lines"), F.lit(0)).cast("bigint")
+    rows = whole.select(F.explode("rows").alias("row"), text.alias("text"), lost.alias("n_dropped_lines"))
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in kept], "n_dropped_lines")

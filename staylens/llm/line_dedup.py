@@ -10,6 +10,10 @@ document and go from the others.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,15 +34,30 @@ MIN_VARIED_TOKENS = 5
 FIXED_PERCENT = 60
 
 
-def line_tokens(line: Column | str) -> Column:
-    """What blanks separate, with every number masked."""
-    return F.array_remove(F.split(F.regexp_replace(line, "[0-9]+", "0"), r"[ \t\r\x0b\x0c]+"), "")
+#: Bits of the filters that spare rows the way to a join. Their size is fixed: when they fill up, they spare fewer.
+FILTER_BITS = 1 << 23
+
+
+def possible_member(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A quick test whether a hash may occur in the one column of ``hashes``; it never misses one that does."""
+    place = F.pmod(F.col(hashes.columns[0]), F.lit(FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    words = hashes.groupBy(F.floor(place / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    for row in words.collect():
+        bits[row["word"]] = row["bits"]
+    table = F.from_json(F.lit(json.dumps(bits.tolist())), "array<bigint>")
+
+    def test(value: Column) -> Column:
+        at = F.pmod(value, F.lit(FILTER_BITS))
+        return F.getbit(F.get(table, F.floor(at / 64).cast("int")), (at % 64).cast("int")) == 1
 
+    return test
 
-def _keyed(lines: DataFrame) -> DataFrame:
-    """Adds ``tokens`` and ``key``, which is equal for equal tokens and null for lines that never go."""
-    tokens = lines.withColumn("tokens", line_tokens("line"))
-    return tokens.withColumn("key", F.when(F.size("tokens") >= MIN_TOKENS, F.xxhash64("tokens")))
+
+def masked(line: Column | str) -> Column:
+    """A line without its outer blanks, every number replaced by 0. Single blanks separate its tokens."""
+    return F.regexp_replace(F.trim(line, F.lit(" \t\r\x0b\x0c")), "[0-9]+", "0")
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -46,9 +65,11 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 
     Rows that share a ``doc_id`` count as one document; rows without one count as one that comes last.
     """
-    lines = _keyed(docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))).filter(F.col("key").isNotNull())
-    size, leading = F.size("tokens"), F.slice("tokens", 1, 2)
-    found = lines.select("doc_id", "key", F.xxhash64(size, leading).alias("leaf"), size.alias("size")).distinct()
+    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select("doc_id", masked("line").alias("line"))
+    size = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    leaf = F.xxhash64(size, F.substring_index("line", " ", 2))
+    found = lines.select("doc_id", F.xxhash64("line").alias("key"), leaf.alias("leaf"), size.alias("size"))
+    found = found.filter(F.col("size") >= MIN_TOKENS).distinct()
     keys = stored(found.groupBy("key", "leaf", "size").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id")))
     enough = F.when(F.col("size") >= LONG_LINE_TOKENS, min(2, min_documents)).otherwise(min_documents)
     exact = keys.filter(F.col("documents") >= enough).select("key", "first_id")
@@ -57,8 +78,10 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     rare = keys.filter((F.col("documents") < enough) & (F.col("size") >= MIN_VARIED_TOKENS))
     shared = rare.withColumn("in_leaf", in_leaf).filter(F.col("in_leaf") >= min_documents)
     line = ["key", "leaf", "size", "documents", "first_id"]
-    parsed = lines.select("key", "tokens").join(shared.select(*line), "key").groupBy(*line).agg(F.any_value("tokens").alias("tokens"))
-    placed = parsed.select(*line, F.posexplode("tokens").alias("place", "token"))
+    shared = stored(shared.select(*line))
+    parsed = lines.withColumn("key", F.xxhash64("line")).filter(possible_member(shared.select("key"))(F.col("key"))).join(shared, "key")
+    parsed = parsed.groupBy(*line).agg(F.any_value("line").alias("text"))
+    placed = parsed.select(*line, F.posexplode(F.split("text", " ")).alias("place", "token"))
     fixed = F.sum("documents").over(Window.partitionBy("leaf", "place", "token")) >= min_documents
     template = F.xxhash64(F.array_sort(F.collect_list(F.when(F.col("fixed"), F.struct("place", "token")))))
     generalised = placed.withColumn("fixed", fixed).groupBy(*line).agg(template.alias("template"), F.count_if("fixed").alias("n_fixed"))
@@ -79,23 +102,26 @@ def deduplicated(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFra
     them. Lines of fewer than ``MIN_TOKENS`` stay. Null texts stay null, equal rows stay as many as
     they are, and all other columns are passed on.
     """
+    text_key = F.xxhash64("doc_id", "text")
     recurring = stored(recurring_lines(docs.select("doc_id", "text"), min_documents))
+    lines = docs.select("doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.select("doc_id", "text_key", "place", F.xxhash64(masked("line")).alias("key"))
+    found = lines.filter(possible_member(recurring.select("key"))(F.col("key"))).join(recurring, "key")
+    later = F.col("first_id").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("first_id"))
+    dropped = stored(found.filter(later).groupBy("text_key").agg(F.collect_set("place").alias("places")))
+
+    # Only documents that lose lines need to travel.
     kept = [c for c in docs.columns if c.lower() != "n_dropped_lines"]
-    # Rows with equal id and text lose the same lines, so they travel as one; their other columns go with the first line.
-    split = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in kept if c != "text"]).alias("row"),
-        F.col("doc_id").alias("id"),
-        F.xxhash64("doc_id", "text").alias("text_key"),
-        F.posexplode_outer(F.split("text", "\n")).alias("place", "line"),
-    )
-    gone = F.col("first_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id"))
-    marked = _keyed(split).drop("tokens").join(recurring, "key", "left").withColumn("gone", gone)
-    whole = marked.groupBy("id", "text_key").agg(
-        F.collect_list(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("row"))).alias("rows"),
-        F.collect_set(F.when(~F.col("gone"), F.struct("place", "line"))).alias("lines"),
-        F.max("place").alias("last"),
-    )
-    text = F.when(F.col("last").isNotNull(), F.array_join(F.transform(F.array_sort("lines"), lambda line: line["line"]), "\n"))
-    lost = F.coalesce(F.col("last") + 1 - F.size("lines"), F.lit(0)).cast("bigint")
-    rows = whole.select(F.explode("rows").alias("row"), text.alias("text"), lost.alias("n_dropped_lines"))
-    return rows.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in kept], "n_dropped_lines")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), text_key.alias("text_key"))
+    loses = F.coalesce(possible_member(dropped.select("text_key"))(F.col("text_key")), F.lit(False))
+    changed = rows.filter(loses).join(dropped, "text_key", "left")
+    parts = F.split("row.text", "\n")
+    remaining = F.filter(parts, lambda line, place: ~F.array_contains("places", place))
+    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(remaining, "\n"))
+    lost = F.when(F.col("places").isNull(), 0).otherwise(F.size("places"))
+
+    def result(part: DataFrame, text: Column, lost: Column) -> DataFrame:
+        columns = [text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in kept]
+        return part.select(*columns, lost.cast("bigint").alias("n_dropped_lines"))
+
+    return result(changed, text, lost).union(result(rows.filter(~loses), F.col("row.text"), F.lit(0)))

@@ -155,3 +155,14 @@ def test_unknown_statuses_are_counted_among_alive_encounters_only(spark):
     schema = "encounter_id bigint, discharge_disposition_id bigint, " + ", ".join(f"{m} string" for m in MEDICINE_COLUMNS)
     got = features.unknown_status_count(spark.createDataFrame(rows, schema)).first().unknown_status_rows
     assert got == 2
+
+
+def test_copies_of_a_stay_are_found_on_short_rows(spark):
+    row = (1, 7, 1, "NO", *["Steady"] * len(MEDICINE_COLUMNS))
+    columns = ["encounter_id", "patient_nbr", "discharge_disposition_id", "readmitted", *MEDICINE_COLUMNS]
+    df = spark.createDataFrame([row, row], columns)
+    result = features.active_counts(df)
+    assert result.count() == 1
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [encounter_id" in line]
+    assert grouped and "insulin" not in grouped[0].split("]")[0]

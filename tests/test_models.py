@@ -160,3 +160,14 @@ def _area(scores, labels):
     """Share of (positive, negative) pairs in the right order, by comparing them all."""
     good, bad = scores[labels == 1][:, None], scores[labels == 0][None, :]
     return np.mean((good > bad) + (good == bad) / 2)
+
+
+def test_training_rows_are_dealt_by_their_number(spark):
+    """However many partitions the table has, a pass over few rows takes few tasks, and no task holds too many."""
+    rows = training.with_fold(training.with_label(_code_rows(spark, 600))).repartition(40)
+    prepared = training.prepared_training(rows, training.fit_encoder(rows))[1]
+    assert prepared.count() == 600 and prepared.rdd.getNumPartitions() == 1
+    assert training.task_count(0, 12) == 1
+    assert training.task_count(200_000, 12) == 4
+    assert training.task_count(1_000_000, 12) == 12
+    assert training.task_count(30_000_000, 12) == 120

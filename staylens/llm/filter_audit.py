@@ -127,6 +127,7 @@ def term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
         .mapInArrow(count, schema)
         .withColumn("shard", F.monotonically_increasing_id()),
         compression="zstd",
+        rows_per_file=1,
     )
 
     # One row per shard and word, so even the most frequent word is a small part of the whole.
@@ -137,21 +138,17 @@ def term_matrix(docs: DataFrame, text: str = "text") -> DataFrame:
     numbering = numbered.groupBy("shard").agg(F.collect_list(F.struct("columns", "word_ids")).alias("numbering"))
     encoded = shards.drop("words").join(numbering, "shard", "left")
 
-    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                shard = batch.slice(at, 1)
-                columns, numbering = np.asarray(shard["columns"].flatten()), shard["numbering"].flatten()
-                at, word_ids = (np.asarray(numbering.field(name).flatten()) for name in ("columns", "word_ids"))
-                ids = np.zeros(len(at), np.int64)
-                ids[at] = word_ids
-                word_ids = pa.ListArray.from_arrays([0, len(columns)], pa.array(ids[columns], pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [shard["rows"], shard["row_starts"], word_ids, shard["counts"]], ["rows", "row_starts", "word_ids", "counts"]
-                )
-
-    final = T.StructType().add("rows", T.ArrayType(carried)).add("row_starts", numbers)
-    return encoded.mapInArrow(renumber, final.add("word_ids", T.ArrayType(T.LongType())).add("counts", numbers))
+    def renumber(shard: pa.Table) -> pa.Table:
+        columns, numbering = (shard[name].combine_chunks().flatten() for name in ("columns", "numbering"))
+        at, word_ids = (np.asarray(numbering.field(name).flatten()) for name in ("columns", "word_ids"))
+        ids = np.zeros(len(at), np.int64)
+        ids[at] = word_ids
+        word_ids = pa.ListArray.from_arrays([0, len(columns)], pa.array(ids[np.asarray(columns)], pa.int64()))
+        return shard.select(["rows", "row_starts"]).append_column("word_ids", word_ids).append_column("counts", shard["counts"])
+
+    # A group is a single shard, so that no task holds several of them at once.
+    final = T.StructType().add("rows", shards.schema["rows"].dataType).add("row_starts", numbers)
+    return encoded.groupBy("shard").applyInArrow(renumber, final.add("word_ids", T.ArrayType(T.LongType())).add("counts", numbers))
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm import filter_audit, infilling, nearest
+from staylens.llm import common, filter_audit, infilling, nearest
 
 UNIT = re.compile(r"[A-Za-z]+|[^A-Za-z]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -155,3 +155,8 @@ def test_nearest_vectors_recall(spark, monkeypatch, clusters):
     products[np.arange(300), np.arange(0, 6_000, 20)] = -np.inf
     true = {(20 * q, int(i)) for q, best in enumerate(np.argsort(-products, axis=1)[:, :20]) for i in best}
     assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+
+
+def test_very_large_rows_are_stored_in_files_of_their_own(spark):
+    """A reader loads many rows of a file at once, so shards must not share one."""
+    assert len(common.stored(spark.range(5).coalesce(1), rows_per_file=1).inputFiles()) == 5

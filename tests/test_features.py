@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import MEDICINE_COLUMNS
 from staylens.operators import codes, features, history, rates
+from staylens.operators.common import WIDE, distinct_encounters, mark_repeated
 
 
 def _label_rows(spark):
@@ -166,3 +167,14 @@ def test_copies_of_a_stay_are_found_on_short_rows(spark):
     plan = result._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate [encounter_id" in line]
     assert grouped and "insulin" not in grouped[0].split("]")[0]
+
+
+def test_wide_rows_are_grouped_only_where_their_key_is_repeated(spark):
+    ids = [*range(1, 1001), 7, 7, 500, None, None]
+    # Two different rows share id 500, as no sound extract has them.
+    rows = [(i, *["x"] * WIDE, "other" if at == 1002 else "same") for at, i in enumerate(ids)]
+    columns = ["encounter_id", *(f"c{i}" for i in range(WIDE + 1))]
+    wide = spark.createDataFrame(rows, ", ".join(f"{c} {'bigint' if c == 'encounter_id' else 'string'}" for c in columns))
+    marked = [r.encounter_id for r in mark_repeated(wide).filter("_marked").collect()]
+    assert {7, 500, None} <= set(marked) and len(marked) < 20
+    assert sorted(distinct_encounters(wide).collect(), key=str) == sorted(wide.distinct().collect(), key=str)

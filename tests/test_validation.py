@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators import validation
+from staylens.operators import common, validation
 from staylens.plans import pipelines
 from staylens.sources.tables import read_encounter_csv, table
 
@@ -52,6 +52,15 @@ def test_invalid_rows_list_sorted_failures_per_input_row(spark):
     assert four == ["admission_type_id:le_8", "time_in_hospital:gt_0"]
 
 
+def test_rows_that_share_a_mark_with_a_repeated_id_are_not_reported_as_repeated(spark, monkeypatch):
+    monkeypatch.setattr(common, "MARK_BITS", 1)
+    marked = common.mark_repeated(_rows(spark)).select("_marked").collect()
+    assert all(r["_marked"] for r in marked)
+    got = {r.encounter_id: r.failed_rules for r in validation.invalid_rows(_rows(spark)).collect()}
+    assert set(got) == {2, 3, 4}
+    assert [i for i, failed in got.items() if "encounter_id:unique" in failed] == [2]
+
+
 def test_schema_check_accepts_extra_columns_and_flags_missing_ones(spark):
     df = _rows(spark).drop("weight").withColumn("time_in_hospital", F.col("time_in_hospital").cast("int")).withColumn("x", F.lit(1))
     got = {r.column_name: r for r in validation.schema_check(spark, df).collect()}

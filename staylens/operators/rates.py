@@ -84,8 +84,8 @@ def medication_rate_sweep(encounters: DataFrame, medicines=MEDICINE_COLUMNS) ->
 
 def rate_by_medicine_count(encounters: DataFrame, medicines=MEDICINE_COLUMNS) -> DataFrame:
     """The rate per number of medicines taken, alive patients with known statuses only."""
-    rows = alive(_stays(encounters, "discharge_disposition_id", *medicines))
-    counted = rows.select("patient_nbr", "y", medicine_count(medicines).alias("number_of_diabetes_medications"))
+    counts = alive(encounters).withColumn("number_of_diabetes_medications", medicine_count(medicines))
+    counted = _stays(counts, "number_of_diabetes_medications")
     return (
         counted.filter(F.col("number_of_diabetes_medications").isNotNull())
         .groupBy("number_of_diabetes_medications")

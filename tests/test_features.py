@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.functions import MEDICINE_COLUMNS
-from staylens.operators import codes, features, history, rates
+from staylens.operators import codes, common, features, history, rates
 from staylens.operators.common import WIDE, distinct_encounters, mark_repeated
 
 
@@ -178,3 +178,18 @@ def test_wide_rows_are_grouped_only_where_their_key_is_repeated(spark):
     marked = [r.encounter_id for r in mark_repeated(wide).filter("_marked").collect()]
     assert {7, 500, None} <= set(marked) and len(marked) < 20
     assert sorted(distinct_encounters(wide).collect(), key=str) == sorted(wide.distinct().collect(), key=str)
+
+
+@pytest.mark.parametrize("job", [rates.outcome_rate_sweep, features.status_flags, rates.rate_by_medicine_count])
+def test_wide_jobs_count_copies_once_whatever_is_marked(spark, monkeypatch, job):
+    # Made-up stays for the test: number 3 comes three times.
+    stays = spark.createDataFrame([(i, i % 4, "NO" if i % 2 else "<30") for i in (1, 2, 3, 3, 3, 4, 5)], "encounter_id bigint, patient_nbr bigint, readmitted string")
+    stays = stays.select(
+        "*",
+        *[(F.col("encounter_id") % 2 + 1).alias(c) for c in rates.SWEEP_COLUMNS],
+        *[F.when(F.col("encounter_id") > 2, "No").otherwise("Up").alias(c) for c in MEDICINE_COLUMNS],
+    )
+    want = sorted(map(str, job(stays.distinct()).collect()))
+    assert sorted(map(str, job(stays).collect())) == want
+    monkeypatch.setattr(common, "MARK_BITS", 1)
+    assert sorted(map(str, job(stays).collect())) == want

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from staylens.operators import boosting, calibration, scoring, training
@@ -171,3 +172,13 @@ def test_training_rows_are_dealt_by_their_number(spark):
     assert training.task_count(200_000, 12) == 4
     assert training.task_count(1_000_000, 12) == 12
     assert training.task_count(30_000_000, 12) == 120
+
+
+def test_first_trees_equal_a_shorter_training(spark):
+    points = spark.range(500).selectExpr("id", "id % 7 AS a", "id % 11 AS b", "0 AS c", "double(id % 7 + id % 11 > 8) AS label")
+    rows = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(points).select("features", "label")
+    long, short = (training.tree_classifier(training.TreeSettings(max_iter=n, max_depth=2), 32).fit(rows) for n in (4, 2))
+    first = boosting.first_trees(long, 2)
+    assert first.getNumTrees == 2 and first.getMaxIter() == 2
+    assert first.featureImportances == short.featureImportances
+    assert first.transform(rows).collect() == short.transform(rows).collect()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylens.functions import MEDICINE_COLUMNS
 from staylens.operators import codes, common, features, history, rates
 from staylens.operators.common import WIDE, distinct_encounters, mark_repeated
+from staylens.session import COMPILED_BYTES, compiled_stages
 
 
 def _label_rows(spark):
@@ -193,3 +194,26 @@ def test_wide_jobs_count_copies_once_whatever_is_marked(spark, monkeypatch, job)
     assert sorted(map(str, job(stays).collect())) == want
     monkeypatch.setattr(common, "MARK_BITS", 1)
     assert sorted(map(str, job(stays).collect())) == want
+
+
+def test_derived_columns_are_computed_once_for_every_row(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def doubled(value):
+        computed.add(1)
+        return 2 * value
+
+    rows = spark.createDataFrame([(i, i % 7) for i in [*range(40), 3, 3, 5]], "encounter_id bigint, days bigint")
+    got = distinct_encounters(rows, columns=["encounter_id", doubled("days").alias("twice")]).collect()
+    assert sorted(map(tuple, got)) == [(i, 2 * (i % 7)) for i in range(40)]
+    assert computed.value == 43
+
+
+def test_long_methods_are_taken_apart_only_while_asked_for(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with pytest.raises(ZeroDivisionError), compiled_stages(spark):
+        assert int(spark.conf.get(name)) == COMPILED_BYTES
+        raise ZeroDivisionError
+    assert spark.conf.get(name) == before

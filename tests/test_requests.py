@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators import scoring
+from staylens.plans import pipelines
+from staylens.session import output_path
 from staylens.streaming import requests as request_streams
 
 # A made-up scoring request body for the tests.
@@ -189,3 +191,19 @@ def test_body_must_be_one_object_and_may_repeat_extra_fields(spark):
     rows = [(1, '{"a": 1} x'), (2, '{"a": 1}, {"a": 2}'), (3, '{"comment": "a", "comment": "b"}'), (4, "")]
     parsed = scoring.parse_requests(spark.createDataFrame(rows, "request_id bigint, body string"))
     assert {r.request_id: r.reason for r in parsed.collect()} == {1: "unparsable", 2: "unparsable", 3: "missing_field", 4: "unparsable"}
+
+
+def test_bodies_are_read_once_for_accepted_and_rejected_requests(spark):
+    # Requests made up for the test.
+    rows = [(i, datetime(2024, 1, 1), _body() if i % 3 else "no object") for i in range(30)]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    requests = spark.createDataFrame(rows, "request_id bigint, received_at timestamp, body string").withColumn("body", counted("body"))
+    accepted, rejected = pipelines.prepare_requests(requests, output_path(spark, "accepted"), output_path(spark, "rejected"))
+    assert read.value == 30
+    assert (accepted.count(), rejected.count()) == (20, 10)
